@@ -19,7 +19,7 @@ from impactlens.operators.latest import REPLY_ORDER
 from impactlens.plans.archive import SOURCES
 from impactlens.plans.storage import latest_rule
 from impactlens.sources import archive, tables
-from impactlens.sources.schemas import POST_SCHEMA, REPLY_SCHEMA
+from impactlens.sources.schemas import POST_SCHEMA, REPLY_SCHEMA, struct_of
 from impactlens.sources.store import merge_keyed, read_keyed, read_or_empty, replace_rule
 from impactlens.workspace import run_folder
 
@@ -71,8 +71,8 @@ def stream_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "stream_monthly_activity")
     stream = file_stream(spark, tables.table_path(root, "comments"), REPLY_SCHEMA)
     maintain_monthly_replies(spark, stream, f"{base}/table", f"{base}/checkpoint")
-    schema = "subreddit string, year int, month int, n_rows bigint"
-    return read_keyed(spark, f"{base}/table", StructType.fromDDL(schema))
+    schema = struct_of([("subreddit", "string"), ("year", "int"), ("month", "int"), ("n_rows", "bigint")])
+    return read_keyed(spark, f"{base}/table", schema)
 
 
 def maintain_release_comparison(
@@ -110,8 +110,10 @@ def stream_release_comparison(spark: SparkSession, root: str) -> DataFrame:
     calendar = release_calendar(tables.releases(spark, root))
     stream = file_stream(spark, tables.table_path(root, "submissions"), POST_SCHEMA)
     maintain_release_comparison(spark, stream, calendar, base, f"{base}/checkpoint")
-    schema = "subreddit string, release_total_comments bigint, previous_total_comments bigint"
-    return read_keyed(spark, f"{base}/result", StructType.fromDDL(schema))
+    schema = struct_of(
+        [("subreddit", "string"), ("release_total_comments", "bigint"), ("previous_total_comments", "bigint")]
+    )
+    return read_keyed(spark, f"{base}/result", schema)
 
 
 def upsert_stream(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, order: list[str]) -> None:
@@ -131,7 +133,10 @@ def stream_upsert_comments(spark: SparkSession, root: str) -> DataFrame:
     return read_keyed(spark, f"{base}/table", REPLY_SCHEMA)
 
 
-LINE_SCHEMA = StructType.fromDDL("path string, line_no bigint, line string")
+LINE_SCHEMA = struct_of([("path", "string"), ("line_no", "bigint"), ("line", "string")])
+QUARANTINE_SCHEMA = struct_of(
+    [("path", "string"), ("line_no", "bigint"), ("line", "string"), ("reason", "string"), ("field", "string")]
+)
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, base: str, checkpoint: str) -> None:
@@ -167,5 +172,4 @@ def stream_quarantine_lines(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "stream_quarantine_lines")
     stream = file_stream(spark, tables.table_path(root, "archive_lines"), LINE_SCHEMA)
     ingest_lines(spark, stream, base, f"{base}/checkpoint")
-    schema = StructType.fromDDL("path string, line_no bigint, line string, reason string, field string")
-    return read_or_empty(spark, f"{base}/quarantine", schema).select("path", "line_no", "reason", "field")
+    return read_or_empty(spark, f"{base}/quarantine", QUARANTINE_SCHEMA).select("path", "line_no", "reason", "field")
