@@ -17,7 +17,7 @@ from impactlens.operators.calendar import RELEASE_KEYS, dated_releases
 from impactlens.operators.keys import join_on_keys, with_sources
 from impactlens.plans import inputs
 from impactlens.sources import tables
-from impactlens.workspace import run_folder
+from impactlens.workspace import cut_lineage, run_folder
 
 SOURCES = [rollup.SOURCE_POSTS, rollup.SOURCE_REPLIES]
 _RELEASE_OUT = {"release_year": "year", "release_month": "month", "release_day": "day"}
@@ -96,14 +96,16 @@ def previous_month_totals_pooled(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _contingency(spark: SparkSession, root: str, baseline: str) -> DataFrame:
-    posts = inputs.post_rollup(spark, root)
-    calendar = inputs.calendar(spark, root)
-    before = totals.previous_month_totals(posts, calendar, baseline)
-    after = totals.release_month_totals(posts, calendar)
+def _contingency_of(post_rollup: DataFrame, calendar: DataFrame, baseline: str) -> DataFrame:
+    before = totals.previous_month_totals(post_rollup, calendar, baseline)
+    after = totals.release_month_totals(post_rollup, calendar)
     return totals.contingency_table(before, after)
 
 
+def _contingency(spark: SparkSession, root: str, baseline: str) -> DataFrame:
+    return _contingency_of(inputs.post_rollup(spark, root), inputs.calendar(spark, root), baseline)
+
+
 def contingency_table(spark: SparkSession, root: str) -> DataFrame:
     """The 2 x k before/after table of comment totals (pooled baseline)."""
     return _contingency(spark, root, totals.POOLED)
@@ -113,24 +115,26 @@ def _release_column(df: DataFrame) -> DataFrame:
     return df.withColumn("release", F.struct(*RELEASE_KEYS))
 
 
-def _chi2(spark: SparkSession, root: str, baseline: str) -> DataFrame:
-    table = _release_column(_contingency(spark, root, baseline))
-    return chi_square.chi2_independence(table, [], "period", "release", "observed")
+def _chi2_of(table: DataFrame) -> DataFrame:
+    """The test over a contingency table, materialised first: the margins read it
+    several times and a 2 x k table is small by nature."""
+    cells = cut_lineage(_release_column(table))
+    return chi_square.chi2_independence(cells, [], "period", "release", "observed")
 
 
 def chi2_independence(spark: SparkSession, root: str) -> DataFrame:
     """Chi-square test on the pooled before/after table."""
-    return _chi2(spark, root, totals.POOLED)
+    return _chi2_of(_contingency(spark, root, totals.POOLED))
 
 
 def chi2_own_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Chi-square test with each release's own previous month as 'before'."""
-    return _chi2(spark, root, totals.OWN)
+    return _chi2_of(_contingency(spark, root, totals.OWN))
 
 
 def chi2_expected(spark: SparkSession, root: str) -> DataFrame:
     """Observed and expected counts of every cell of the pooled table."""
-    table = _release_column(contingency_table(spark, root))
+    table = cut_lineage(_release_column(contingency_table(spark, root)))
     cells = chi_square.chi2_expected(table, [], "period", "release", "observed")
     return cells.select(
         *[F.col("release")[k].alias(k) for k in RELEASE_KEYS],
@@ -160,14 +164,14 @@ def _u_tests(activity: DataFrame, calendar: DataFrame, sources: list[str], alter
 def mann_whitney_monthly(spark: SparkSession, root: str) -> DataFrame:
     """One-sided U test per release and source: fewer monthly rows before the release."""
     calendar = inputs.calendar(spark, root)
-    activity = rollup.monthly_activity(inputs.rollup(spark, root), calendar)
+    activity = rollup.monthly_activity(inputs.rollup(spark, root, shared=True), calendar)
     return _u_tests(activity, calendar, SOURCES, mann_whitney.LESS)
 
 
 def mann_whitney_two_sided(spark: SparkSession, root: str) -> DataFrame:
     """The U test per release and source with the two-sided alternative."""
     calendar = inputs.calendar(spark, root)
-    activity = rollup.monthly_activity(inputs.rollup(spark, root), calendar)
+    activity = rollup.monthly_activity(inputs.rollup(spark, root, shared=True), calendar)
     return _u_tests(activity, calendar, SOURCES, mann_whitney.TWO_SIDED)
 
 
@@ -185,7 +189,8 @@ def release_impact(spark: SparkSession, root: str) -> DataFrame:
     Releases without a date are reported too, with null results.
     """
     calendar = inputs.calendar(spark, root)
-    activity = rollup.monthly_activity(inputs.rollup(spark, root), calendar)
+    shared = inputs.rollup(spark, root, shared=True)
+    activity = rollup.monthly_activity(shared, calendar)
     stats = mann_whitney.mann_whitney(activity, _TEST_KEYS, alternative=mann_whitney.LESS)
     grid = with_sources(cal.as_release_columns(calendar.select(*RELEASE_KEYS)), SOURCES)
     u_rows = join_on_keys(grid, stats, _TEST_KEYS, "left").withColumnsRenamed(_RELEASE_OUT).select(
@@ -195,7 +200,7 @@ def release_impact(spark: SparkSession, root: str) -> DataFrame:
         F.col("u").alias("statistic"),
         "p_value",
     )
-    chi = chi2_independence(spark, root).select(
+    chi = _chi2_of(_contingency_of(inputs.posts_of(shared), calendar, totals.POOLED)).select(
         F.lit("chi2").alias("test"),
         F.lit(None).cast("string").alias("subreddit"),
         F.lit(None).cast("int").alias("year"),
@@ -211,7 +216,7 @@ def release_impact(spark: SparkSession, root: str) -> DataFrame:
 def release_impact_summary(spark: SparkSession, root: str) -> DataFrame:
     """One wide row per release: months and mean monthly counts on each side, both p-values."""
     calendar = inputs.calendar(spark, root)
-    activity = rollup.monthly_activity(inputs.rollup(spark, root), calendar)
+    activity = rollup.monthly_activity(inputs.rollup(spark, root, shared=True), calendar)
     keys = ["subreddit", "release_year", "release_month", "release_day"]
 
     def side(source: str, period: str):

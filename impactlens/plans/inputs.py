@@ -1,13 +1,20 @@
-"""Inputs shared by the jobs: tables of a data folder and the derived rollups."""
+"""Inputs shared by the jobs: tables of a data folder and the derived rollups.
+
+A job that reads the monthly rollup from several branches (tests, totals,
+margins) asks for it ``shared``: the rollup is then computed once, with one
+scan of each raw table, and materialised in the shared checkpoint folder, so
+every branch reads the small table instead of rescanning the archives.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from impactlens.operators.calendar import release_calendar
 from impactlens.operators.rollup import SOURCE_POSTS, SOURCE_REPLIES, source_rollup
 from impactlens.sources import tables
-from impactlens.workspace import checked_broadcast
+from impactlens.workspace import checked_broadcast, cut_lineage
 
 
 def calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -23,5 +30,15 @@ def reply_rollup(spark: SparkSession, root: str) -> DataFrame:
     return source_rollup(tables.replies(spark, root), SOURCE_REPLIES)
 
 
-def rollup(spark: SparkSession, root: str) -> DataFrame:
-    return post_rollup(spark, root).unionByName(reply_rollup(spark, root))
+def rollup(spark: SparkSession, root: str, shared: bool = False) -> DataFrame:
+    """Both sources' monthly rollup; materialised once when ``shared``."""
+    both = post_rollup(spark, root).unionByName(reply_rollup(spark, root))
+    return cut_lineage(both) if shared else both
+
+
+def posts_of(rollup_table: DataFrame) -> DataFrame:
+    return rollup_table.where(F.col("source") == SOURCE_POSTS)
+
+
+def replies_of(rollup_table: DataFrame) -> DataFrame:
+    return rollup_table.where(F.col("source") == SOURCE_REPLIES)

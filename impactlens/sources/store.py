@@ -21,6 +21,9 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from impactlens.workspace import cut_lineage
 
 BUCKET = "bucket"
+# Buckets are fixed for the life of a table (a key never moves). Each touched
+# bucket is rewritten by one task as one file, so size the count to the data:
+# a bucket should stay well inside one task's memory and disk.
 DEFAULT_BUCKETS = 64
 _MISSING = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
@@ -31,16 +34,22 @@ def bucket_of(keys: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(buckets)).cast("int")
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet table at ``path`` with the columns of ``schema``; empty if never written."""
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The Parquet table at ``path`` with the columns of ``schema``; None if never written."""
     try:
         return spark.read.parquet(path).select(*[F.col(f"`{f.name}`") for f in schema.fields])
     except AnalysisException as err:
         if err.getCondition() in _MISSING:
-            return spark.createDataFrame([], schema)
+            return None
         raise
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path`` with the columns of ``schema``; empty if never written."""
+    stored = read_if_present(spark, path, schema)
+    return stored if stored is not None else spark.createDataFrame([], schema)
+
+
 def read_keyed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of a keyed table without its bucket column."""
     return read_or_empty(spark, path, schema)
@@ -56,13 +65,18 @@ def merge_keyed(
 ) -> None:
     """Merge ``updates`` into the keyed table at ``path`` with ``rule(current, updates)``."""
     schema = updates.schema
-    touched = updates.select(bucket_of(keys, buckets).alias(BUCKET)).distinct()
-    stored = read_or_empty(spark, path, StructType(schema.fields + [StructField(BUCKET, IntegerType())]))
-    current = stored.join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET)
-    merged = rule(current, updates).withColumn(BUCKET, bucket_of(keys, buckets))
-    staged = cut_lineage(merged)
+    stored = read_if_present(spark, path, StructType(schema.fields + [StructField(BUCKET, IntegerType())]))
+    if stored is None:
+        # First write: nothing is read from the target, so no lineage to cut.
+        staged = rule(spark.createDataFrame([], schema), updates).withColumn(BUCKET, bucket_of(keys, buckets))
+    else:
+        touched = updates.select(bucket_of(keys, buckets).alias(BUCKET)).distinct()
+        current = stored.join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET)
+        merged = rule(current, updates).withColumn(BUCKET, bucket_of(keys, buckets))
+        staged = cut_lineage(merged)
     (
-        staged.write.mode("overwrite")
+        staged.repartition(BUCKET)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
