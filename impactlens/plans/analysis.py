@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impactlens.operators import calendar as cal
-from impactlens.operators import chi_square, comparison, mann_whitney, rollup, totals
+from impactlens.operators import chi_square, comparison, filters, mann_whitney, rollup, totals
 from impactlens.operators.calendar import RELEASE_KEYS, dated_releases
 from impactlens.operators.keys import join_on_keys, with_sources
+from impactlens.operators.rollup import source_rollup
 from impactlens.plans import inputs
 from impactlens.sources import tables
 from impactlens.workspace import cut_lineage, run_folder
@@ -183,6 +184,33 @@ def mann_whitney_monthly_comment_sum(spark: SparkSession, root: str) -> DataFram
     return _u_tests(activity, calendar, [rollup.SOURCE_POSTS], mann_whitney.LESS)
 
 
+def mann_whitney_monthly_score_sum(spark: SparkSession, root: str) -> DataFrame:
+    """One-sided U test per release on the monthly sum of its posts' scores.
+
+    Score sums rarely tie, so short series take the exact path.
+    """
+    calendar = inputs.calendar(spark, root)
+    posts = source_rollup(tables.posts(spark, root), rollup.SOURCE_POSTS, "score").where(
+        F.col("measure_sum").isNotNull()
+    )
+    activity = rollup.monthly_activity(posts, calendar, value="measure_sum")
+    return _u_tests(activity, calendar, [rollup.SOURCE_POSTS], mann_whitney.LESS)
+
+
+def join_release_month(spark: SparkSession, root: str) -> DataFrame:
+    """Every post in its community's release month, with the release day."""
+    rows = filters.join_release_month(tables.posts(spark, root), inputs.calendar(spark, root))
+    return rows.select("id", "subreddit", "year", "month", "day", "num_comments")
+
+
+def join_previous_month(spark: SparkSession, root: str) -> DataFrame:
+    """Every post in the month before its community's release (releases on day 1-10)."""
+    rows = filters.join_previous_month(tables.posts(spark, root), inputs.calendar(spark, root))
+    return rows.select(
+        "id", "subreddit", "year", "month", "release_year", "release_month", "release_day", "num_comments"
+    )
+
+
 def release_impact(spark: SparkSession, root: str) -> DataFrame:
     """The full test report: U tests per release and source plus the pooled chi-square test.
 

@@ -37,6 +37,7 @@ def period_filter(years: Iterable[int], from_year: int | None, months: Iterable[
 
 
 def keep_rows(activity: DataFrame, names: DataFrame, period: Column) -> DataFrame:
+    """Rows of a listed community inside the period; names arrive pre-broadcast."""
     return activity.where(F.col("subreddit").isNotNull() & period).join(names, "subreddit", "left_semi")
 
 

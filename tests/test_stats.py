@@ -128,3 +128,39 @@ def test_chi2_jobs_match_brute_force(spark, data_dir):
     assert got["dof"] == dof
     assert got["statistic"] == pytest.approx(stat, rel=1e-9)
     assert got["p_value"] == pytest.approx(p, abs=1e-12)
+
+
+@pytest.mark.parametrize(
+    "job, measure",
+    [
+        (analysis.mann_whitney_monthly_comment_sum, "num_comments"),
+        (analysis.mann_whitney_monthly_score_sum, "score"),
+    ],
+)
+def test_monthly_sum_u_tests_match_brute_force(spark, data_dir, job, measure):
+    from impactlens.sources import tables
+
+    root = f"{data_dir}/sf0.01"
+    sums = {}
+    for r in tables.posts(spark, root).select("subreddit", "year", "month", measure).collect():
+        if None in (r["subreddit"], r["year"], r["month"]) or r[measure] is None:
+            continue
+        key = (r["subreddit"], r["year"] * 12 + r["month"])
+        sums[key] = sums.get(key, 0) + r[measure]
+    releases = {tuple(r) for r in tables.releases(spark, root).collect() if r["year"] is not None and r["month"] is not None}
+    results = {(r["subreddit"], r["year"], r["month"], r["day"]): r for r in job(spark, root).collect()}
+    assert set(results) == releases
+    exact = 0
+    for name, year, month, day in releases:
+        at = year * 12 + month
+        x = [v for (s, i), v in sums.items() if s == name and i < at]
+        y = [v for (s, i), v in sums.items() if s == name and i >= at]
+        u, p, method = mann_whitney_less(x, y)
+        got = results[(name, year, month, day)]
+        assert (got["n1"], got["n2"], got["u"], got["method"]) == (len(x), len(y), u, method)
+        assert (got["p_value"] is None) == (p is None)
+        if p is not None:
+            assert got["p_value"] == pytest.approx(p, abs=1e-9)
+        exact += method == "exact"
+    if measure == "score":
+        assert exact > 0
