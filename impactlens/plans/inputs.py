@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 from impactlens.operators.calendar import release_calendar
 from impactlens.operators.rollup import SOURCE_POSTS, SOURCE_REPLIES, source_rollup
 from impactlens.sources import tables
-from impactlens.workspace import checked_broadcast, cut_lineage
+from impactlens.workspace import cut_lineage
 
 
 def calendar(spark: SparkSession, root: str) -> DataFrame:
-    """The de-duplicated release calendar, broadcast when its size is proven small."""
-    return checked_broadcast(release_calendar(tables.releases(spark, root)))
+    """The de-duplicated release calendar.
+
+    No hint is attached: Catalyst broadcasts it while its size estimate (from
+    the table's file statistics, re-checked at runtime by adaptive execution)
+    stays under ``spark.sql.autoBroadcastJoinThreshold``, and plans a shuffle
+    join beyond it. Jobs therefore run as a single Spark job.
+    """
+    return release_calendar(tables.releases(spark, root))
 
 
 def post_rollup(spark: SparkSession, root: str) -> DataFrame:

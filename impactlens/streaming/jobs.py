@@ -16,9 +16,9 @@ from pyspark.sql.types import StructType
 from impactlens.operators.calendar import release_calendar
 from impactlens.operators.comparison import release_comparison
 from impactlens.operators.latest import REPLY_ORDER
-from impactlens.plans.archive import SOURCES
+from impactlens.plans.archive import route_lines
 from impactlens.plans.storage import latest_rule
-from impactlens.sources import archive, tables
+from impactlens.sources import tables
 from impactlens.sources.schemas import POST_SCHEMA, REPLY_SCHEMA, struct_of
 from impactlens.sources.store import merge_keyed, read_keyed, read_or_empty, replace_rule
 from impactlens.workspace import run_folder
@@ -145,24 +145,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, base: str, checkpoint: s
     so a replayed epoch replaces its earlier output instead of adding to it."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        classified = archive.classify_lines(batch).withColumn("epoch", F.lit(epoch))
-        (
-            classified.where("reason IS NOT NULL")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
-            .parquet(f"{base}/quarantine")
-        )
-        good = classified.where("reason IS NULL").select("path", "line_no", "line")
-        for source in SOURCES:
-            (
-                archive.parse_lines(good, source)
-                .withColumn("epoch", F.lit(epoch))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("epoch")
-                .parquet(f"{base}/typed/{source}")
-            )
+        route_lines(batch.withColumn("epoch", F.lit(epoch)), base, partition=["epoch"])
 
     _run(lines, checkpoint, handle, mode="append")
 
