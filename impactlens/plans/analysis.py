@@ -17,6 +17,7 @@ from impactlens.operators.calendar import RELEASE_KEYS, dated_releases
 from impactlens.operators.keys import join_on_keys, with_sources
 from impactlens.operators.rollup import source_rollup
 from impactlens.plans import inputs
+from impactlens.plans.charts import draw_comparison_charts
 from impactlens.sources import tables
 from impactlens.workspace import cut_lineage, run_folder
 
@@ -79,8 +80,14 @@ def reply_release_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comparison_series(spark: SparkSession, root: str) -> DataFrame:
-    """Chart rows of the flagship: 'Before Release' and 'After Release' per community."""
-    return comparison.comparison_series(release_comparison(spark, root))
+    """Chart rows of the flagship: 'Before Release' and 'After Release' per community.
+
+    The overview chart and one chart per community are drawn from the same
+    rows and written as SVG files under the run's folder (``charts/``).
+    """
+    compared = cut_lineage(release_comparison(spark, root))
+    draw_comparison_charts(compared, f"{run_folder(spark, 'comparison_series')}/charts")
+    return comparison.comparison_series(compared)
 
 
 def release_month_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -214,11 +221,15 @@ def join_previous_month(spark: SparkSession, root: str) -> DataFrame:
 def release_impact(spark: SparkSession, root: str) -> DataFrame:
     """The full test report: U tests per release and source plus the pooled chi-square test.
 
-    Releases without a date are reported too, with null results.
+    Releases without a date are reported too, with null results. The monthly
+    samples behind the U tests are written alongside, under the run's
+    folder (``samples/``), from the same materialised rollup.
     """
     calendar = inputs.calendar(spark, root)
     shared = inputs.rollup(spark, root, shared=True)
     activity = rollup.monthly_activity(shared, calendar)
+    samples = run_folder(spark, "release_impact")
+    rollup.monthly_samples(activity).write.mode("overwrite").parquet(f"{samples}/samples")
     stats = mann_whitney.mann_whitney(activity, _TEST_KEYS, alternative=mann_whitney.LESS)
     grid = with_sources(cal.as_release_columns(calendar.select(*RELEASE_KEYS)), SOURCES)
     u_rows = join_on_keys(grid, stats, _TEST_KEYS, "left").withColumnsRenamed(_RELEASE_OUT).select(
