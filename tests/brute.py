@@ -1,4 +1,4 @@
-"""Plain-Python statistics used as independent references in tests."""
+"""Plain-Python statistics that tests compare the Spark operators with."""
 
 from __future__ import annotations
 
