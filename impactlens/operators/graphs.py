@@ -22,58 +22,74 @@ def _ref(column: str, prefix: str):
     return F.when(F.col(column).startswith(prefix), F.substring(F.col(column), 4, 1 << 30))
 
 
-def thread_depth(replies: DataFrame) -> DataFrame:
+def _step(pending: DataFrame, known: DataFrame) -> DataFrame:
+    """One pointer-jumping round for the pending replies.
+
+    Every pending pointer names a known reply, so an inner join suffices,
+    which lets Spark broadcast the pending side once it is small.
+    """
+    targets = known.select(
+        F.col("id").alias("t_id"),
+        F.col("ptr").alias("t_ptr"),
+        F.col("dist").alias("t_dist"),
+        F.col("state").alias("t_state"),
+    )
+    joined = pending.join(targets, pending.ptr == targets.t_id)
+    return joined.select(
+        "id",
+        F.when(F.col("t_state") == PENDING, F.col("t_ptr")).alias("ptr"),
+        (F.col("dist") + F.col("t_dist")).alias("dist"),
+        F.col("t_state").alias("state"),
+    )
+
+
+def thread_depth(replies: DataFrame, work: str) -> DataFrame:
     """Depth of each reply below its post; null (broken) when a chain is cut or loops.
 
     Pointer jumping: every pending reply points at an ancestor and knows the
     distance to it; each round it adopts its ancestor's pointer and distance,
-    so chain lengths are covered in doubling steps. A round that resolves no
-    reply leaves only replies on or below a loop, which are broken.
+    so chain lengths are covered in doubling steps. Replies that resolve are
+    appended to a table under ``work`` and leave the iteration, so each round
+    joins only the still-pending replies against the known states. A round
+    that resolves nothing leaves only replies on or below a loop: broken.
     """
+    spark = replies.sparkSession
     cols = [c for c in replies.columns if c in ("id", "link_id", "parent_id", "retrieved_on")]
     current = latest_versions(replies.select(*cols), ["retrieved_on"]).select("id", "link_id", "parent_id")
     current = cut_lineage(current)
     ids = current.select(F.col("id").alias("known"))
     parent_reply = _ref("parent_id", "t1_")
+    to_post = F.col("parent_id").startswith("t3_")
     start = current.join(ids, parent_reply == F.col("known"), "left").select(
         "id",
-        F.when(F.col("parent_id").startswith("t3_"), F.lit(None)).otherwise(F.col("known")).alias("ptr"),
+        F.when(to_post, F.lit(None)).otherwise(F.col("known")).alias("ptr"),
         F.lit(1).alias("dist"),
-        F.when(F.col("parent_id").startswith("t3_"), F.lit(DONE))
+        F.when(to_post, F.lit(DONE))
         .when(F.col("known").isNotNull(), F.lit(PENDING))
         .otherwise(F.lit(BROKEN))
         .alias("state"),
     )
+    resolved = f"{work}/resolved"
     state = cut_lineage(start)
-    pending = state.where(F.col("state") == PENDING).count()
-    while pending:
-        targets = state.select(
-            F.col("id").alias("t_id"),
-            F.col("ptr").alias("t_ptr"),
-            F.col("dist").alias("t_dist"),
-            F.col("state").alias("t_state"),
-        )
-        joined = state.join(targets, state.ptr == targets.t_id, "left")
-        moving = F.col("state") == PENDING
-        stepped = joined.select(
-            "id",
-            F.when(moving & (F.col("t_state") == PENDING), F.col("t_ptr"))
-            .when(moving, F.lit(None))
-            .otherwise(F.col("ptr"))
-            .alias("ptr"),
-            F.when(moving, F.col("dist") + F.col("t_dist")).otherwise(F.col("dist")).alias("dist"),
-            F.when(moving, F.col("t_state")).otherwise(F.col("state")).alias("state"),
-        )
-        state = cut_lineage(stepped)
-        left = state.where(F.col("state") == PENDING).count()
-        if left == pending:
+    state.where(F.col("state") != PENDING).write.mode("overwrite").parquet(f"{resolved}/round=0")
+    pending = state.where(F.col("state") == PENDING)
+    left = pending.count()
+    rounds = 0
+    while left:
+        rounds += 1
+        known = spark.read.parquet(resolved).drop("round").unionByName(pending)
+        stepped = cut_lineage(_step(pending, known))
+        stepped.where(F.col("state") != PENDING).write.mode("overwrite").parquet(f"{resolved}/round={rounds}")
+        pending = stepped.where(F.col("state") == PENDING)
+        still = pending.count()
+        if still == left:
             break
-        pending = left
+        left = still
+    final = spark.read.parquet(resolved).drop("round").unionByName(pending)
     depth = F.when(F.col("state") == DONE, F.col("dist"))
-    out = current.join(state, "id").select(
+    return current.join(final, "id").select(
         "id", "link_id", depth.cast("int").alias("depth"), depth.isNull().alias("broken")
     )
-    return out
 
 
 def reply_edges(posts: DataFrame, replies: DataFrame) -> DataFrame:
@@ -105,9 +121,12 @@ def reply_edges(posts: DataFrame, replies: DataFrame) -> DataFrame:
 def author_components(posts: DataFrame, replies: DataFrame) -> DataFrame:
     """(author, component): component is the smallest name in the author's component.
 
-    Minimum-label propagation with shortcutting: each round every author takes
-    the least label among itself and its neighbours, then the label of its
-    label, until no label changes.
+    Minimum-label propagation with shortcutting. Only authors whose label
+    dropped in the last round send it to their neighbours, so once few labels
+    move, the message side is small (and broadcast) while the edge table is
+    only scanned. Each round also takes the label of an author's label. A
+    round that changes nothing is the fixed point: every edge joins equal
+    labels, which are the components' smallest names.
     """
     def authors_of(df: DataFrame) -> DataFrame:
         return df.where(active_author()).select("author")
@@ -118,10 +137,10 @@ def author_components(posts: DataFrame, replies: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
     labels = cut_lineage(nodes.select("author", F.col("author").alias("label")))
+    changed = labels
     while True:
-        offered = both_ways.join(labels, both_ways.src == labels.author).groupBy("dst").agg(
-            F.min("label").alias("offer")
-        )
+        sent = changed.select(F.col("author").alias("src"), F.col("label").alias("sent"))
+        offered = both_ways.join(sent, "src").groupBy("dst").agg(F.min("sent").alias("offer"))
         lowered = labels.join(offered, labels.author == offered.dst, "left").select(
             "author", F.least("label", F.coalesce("offer", "label")).alias("label")
         )
@@ -130,10 +149,12 @@ def author_components(posts: DataFrame, replies: DataFrame) -> DataFrame:
             "author", F.least("label", F.coalesce("h_label", "label")).alias("label")
         )
         nxt = cut_lineage(shortcut)
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "author").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
+        changed = cut_lineage(
+            nxt.join(labels.withColumnRenamed("label", "old"), "author")
+            .where(F.col("label") != F.col("old"))
+            .select("author", "label")
+        )
         labels = nxt
-        if not changed:
+        if not changed.limit(1).count():
             break
     return labels.select("author", F.col("label").alias("component"))

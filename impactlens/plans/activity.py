@@ -11,6 +11,7 @@ from impactlens.operators.calendar import RELEASE_KEYS, dated_releases
 from impactlens.operators.keys import with_sources
 from impactlens.plans import inputs
 from impactlens.sources import tables
+from impactlens.workspace import run_folder
 
 _TEST_KEYS = ["subreddit", "release_year", "release_month", "release_day", "source"]
 _RELEASE_OUT = {"release_year": "year", "release_month": "month", "release_day": "day"}
@@ -117,7 +118,7 @@ def sampled_release_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 def comment_thread_depth(spark: SparkSession, root: str) -> DataFrame:
     """Depth of every reply in its thread; chains cut by missing parents are broken."""
-    return graphs.thread_depth(tables.replies(spark, root))
+    return graphs.thread_depth(tables.replies(spark, root), run_folder(spark, "comment_thread_depth"))
 
 
 def author_reply_components(spark: SparkSession, root: str) -> DataFrame:

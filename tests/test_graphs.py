@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from impactlens.operators import graphs
 from impactlens.plans import activity
 from impactlens.sources import tables
+from impactlens.workspace import run_folder
 
 REPLY_COLS = "id string, link_id string, parent_id string, retrieved_on bigint, author string"
 
@@ -35,7 +38,8 @@ def test_depth_with_loops_and_missing_parents(spark):
         ("r1", "t3_p", "t3_p", 0, "u1"),
     ]
     df = spark.createDataFrame(rows, REPLY_COLS)
-    got = {r["id"]: (r["depth"], r["broken"]) for r in graphs.thread_depth(df).collect()}
+    work = run_folder(spark, f"test-depth-{uuid.uuid4().hex[:6]}")
+    got = {r["id"]: (r["depth"], r["broken"]) for r in graphs.thread_depth(df, work).collect()}
     want = python_depths([{"id": r[0], "parent_id": r[2]} for r in rows])
     assert got == {i: (d, d is None) for i, d in want.items()}
     assert got["r4"] == (4, False)
