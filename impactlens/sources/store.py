@@ -21,10 +21,11 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from impactlens.workspace import cut_lineage
 
 BUCKET = "bucket"
-# Buckets are fixed for the life of a table (a key never moves). Each touched
-# bucket is rewritten by one task as one file, so size the count to the data:
-# a bucket should stay well inside one task's memory and disk.
-DEFAULT_BUCKETS = 64
+# A table's bucket count is fixed when it is first written (a key never moves)
+# and recorded in ``<table>/_layout``, a folder Spark's readers skip. Each
+# touched bucket is rewritten by one task as one file, so a new table takes
+# ``spark.sql.shuffle.partitions`` buckets unless told otherwise.
+LAYOUT = "_layout"
 _MISSING = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
 MergeRule = Callable[[DataFrame, DataFrame], DataFrame]
@@ -55,16 +56,30 @@ def read_keyed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return read_or_empty(spark, path, schema)
 
 
+def table_buckets(spark: SparkSession, path: str, requested: int | None = None) -> int:
+    """The bucket count of the keyed table at ``path``, recording it for a new table."""
+    layout = read_if_present(spark, f"{path}/{LAYOUT}", StructType([StructField("buckets", IntegerType())]))
+    if layout is not None:
+        return layout.first()["buckets"]
+    buckets = requested or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(f"{path}/{LAYOUT}")
+    return buckets
+
+
 def merge_keyed(
     spark: SparkSession,
     path: str,
     updates: DataFrame,
     keys: list[str],
     rule: MergeRule,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> None:
-    """Merge ``updates`` into the keyed table at ``path`` with ``rule(current, updates)``."""
+    """Merge ``updates`` into the keyed table at ``path`` with ``rule(current, updates)``.
+
+    ``buckets`` only applies when the table is created; an existing table keeps its own.
+    """
     schema = updates.schema
+    buckets = table_buckets(spark, path, buckets)
     stored = read_if_present(spark, path, StructType(schema.fields + [StructField(BUCKET, IntegerType())]))
     if stored is None:
         # First write: nothing is read from the target, so no lineage to cut.
