@@ -103,3 +103,19 @@ def comparison_series(comparison: DataFrame) -> DataFrame:
             )
         ),
     )
+
+
+def score_release_comparison(score_rollup: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Mean post score in the release month against the previous month, per community.
+
+    ``score_rollup`` is the posts' rollup measured on ``score``. The mean is
+    over posts with a score; a side without any is null.
+    """
+    compared = compare_release_months(score_rollup, calendar)
+    return compared.select(
+        "subreddit",
+        F.col("release_rows").cast("bigint").alias("release_posts"),
+        F.col("previous_rows").cast("bigint").alias("previous_posts"),
+        F.try_divide(F.col("release_sum"), F.col("release_measured")).cast("double").alias("release_mean_score"),
+        F.try_divide(F.col("previous_sum"), F.col("previous_measured")).cast("double").alias("previous_mean_score"),
+    )

@@ -9,6 +9,8 @@ from impactlens.functions.activity import created_day
 from impactlens.operators.calendar import RELEASE_KEYS, dated_releases
 
 WINDOW_DAYS = 30
+WEEKS_BEFORE = 4
+WEEKS_AFTER = 8
 TOP_POSTS = 10
 # Candidates are first ranked within this many hash buckets of the post id, so
 # no single task sorts all posts of a very large release month.
@@ -33,6 +35,33 @@ def daily_activity_around_release(
     Activity is first counted per (community, creation day), then joined to
     every release's 2 * days + 1 offsets; absent days count 0.
     """
+    return release_window_days(posts, replies, calendar, days, days)
+
+
+def weekly_activity_around_release(
+    posts: DataFrame,
+    replies: DataFrame,
+    calendar: DataFrame,
+    weeks_before: int = WEEKS_BEFORE,
+    weeks_after: int = WEEKS_AFTER,
+) -> DataFrame:
+    """Posts and replies per week counted from each release day.
+
+    Week w covers release day + 7w to + 7w + 6, for w from -weeks_before to
+    weeks_after; weeks without rows count 0. Daily counts per community are
+    folded into weeks on the small release grid.
+    """
+    days = release_window_days(posts, replies, calendar, 7 * weeks_before, 7 * weeks_after + 6)
+    weekly = days.withColumn("week", F.floor(F.col("offset") / 7).cast("int")).groupBy(*RELEASE_KEYS, "week").agg(
+        F.sum("posts").cast("bigint").alias("posts"), F.sum("replies").cast("bigint").alias("replies")
+    )
+    return weekly
+
+
+def release_window_days(
+    posts: DataFrame, replies: DataFrame, calendar: DataFrame, before: int, after: int
+) -> DataFrame:
+    """Posts and replies per day from ``before`` days before to ``after`` days after each release."""
     releases = real_release_dates(calendar)
     names = releases.select("subreddit").distinct()
 
@@ -46,7 +75,7 @@ def daily_activity_around_release(
         )
 
     daily = per_day(posts, "posts").join(per_day(replies, "replies"), ["subreddit", "day_date"], "full")
-    grid = releases.withColumn("offset", F.explode(F.sequence(F.lit(-days), F.lit(days)))).withColumn(
+    grid = releases.withColumn("offset", F.explode(F.sequence(F.lit(-before), F.lit(after)))).withColumn(
         "day_date", F.date_add("release_date", F.col("offset"))
     )
     joined = grid.join(daily, ["subreddit", "day_date"], "left")

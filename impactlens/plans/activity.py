@@ -96,6 +96,15 @@ def daily_activity_around_release(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def release_week_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Posts and replies per week from four weeks before to eight weeks after each release day."""
+    return release_window.weekly_activity_around_release(
+        tables.posts(spark, root).select("subreddit", "created_utc"),
+        tables.replies(spark, root).select("subreddit", "created_utc"),
+        inputs.calendar(spark, root),
+    )
+
+
 def top_posts_release_month(spark: SparkSession, root: str) -> DataFrame:
     """The ten most commented posts of each release month."""
     return release_window.top_posts_release_month(tables.posts(spark, root), inputs.calendar(spark, root))

@@ -79,6 +79,12 @@ def reply_release_comparison(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def score_release_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Mean post score in the release month against the month before, per community."""
+    scores = source_rollup(tables.posts(spark, root), rollup.SOURCE_POSTS, "score")
+    return comparison.score_release_comparison(scores, inputs.calendar(spark, root))
+
+
 def comparison_series(spark: SparkSession, root: str) -> DataFrame:
     """Chart rows of the flagship: 'Before Release' and 'After Release' per community.
 

@@ -12,11 +12,11 @@ LAZY_JOBS = [
     analysis.monthly_activity, analysis.monthly_samples, analysis.release_month_totals,
     analysis.previous_month_totals_own, analysis.previous_month_totals_pooled, analysis.contingency_table,
     analysis.mann_whitney_monthly, analysis.mann_whitney_two_sided, analysis.mann_whitney_monthly_comment_sum,
-    analysis.join_release_month, analysis.join_previous_month,
+    analysis.join_release_month, analysis.join_previous_month, analysis.score_release_comparison,
     activity.distinct_authors_before_after, activity.new_commenters_by_month, activity.release_author_retention,
     activity.approx_distinct_authors_monthly, activity.monthly_growth_rates, activity.replies_per_post_monthly,
     activity.trend_counterfactual, activity.interrupted_time_series, activity.activity_changepoint,
-    activity.daily_activity_around_release, activity.top_posts_release_month,
+    activity.daily_activity_around_release, activity.release_week_activity, activity.top_posts_release_month,
     activity.approx_num_comments_quantiles, activity.approx_top_threads, activity.sampled_release_comparison,
     quality.validate_releases, quality.duplicate_versions, quality.late_rows_by_month, quality.orphan_replies,
     quality.reply_count_reconciliation, quality.entity_name_mismatches,
