@@ -1,8 +1,16 @@
 """Pearson chi-square test of independence on long contingency tables.
 
-The table is given as rows (keys..., row, column, observed). Margins come from
-grouped sums joined back to the cells, so a table of any width is handled
-without moving it to the driver. Absent cells count as 0.
+The table is given as rows (keys..., row, column, observed); absent cells
+count as 0. Margins come from grouped sums joined back to the present cells,
+and the statistic never needs the absent cells spelled out:
+
+- without correction, sum (O - E)^2 / E = sum O^2 / E - N, and absent cells
+  have O = 0;
+- with Yates' correction (one degree of freedom, a 2 x 2 table) every cell
+  has the same |O - E|, and sum 1 / E = N * (sum 1 / R) * (sum 1 / C) over
+  the row totals R and column totals C.
+
+So no row x column grid is built, and a table of any width stays distributed.
 """
 
 from __future__ import annotations
@@ -15,33 +23,34 @@ from impactlens.functions.pvalues import chi2_upper_tail
 _TABLE = "_table"
 
 
-def _cells(df: DataFrame, keys: list[str], row: str, col: str, observed: str) -> DataFrame:
-    """The complete row x column grid per table with margins and expected counts."""
-    keys = keys or [_TABLE]
-    if _TABLE in keys and _TABLE not in df.columns:
+def _cells(df: DataFrame, keys: list[str], row: str, col: str, observed: str) -> tuple[DataFrame, list[str]]:
+    """Present cells with their margins, expected counts and the table's dof."""
+    keys = list(keys) or [_TABLE]
+    if keys == [_TABLE]:
         df = df.withColumn(_TABLE, F.lit(0))
     cells = df.groupBy(*keys, row, col).agg(F.sum(observed).cast("double").alias("o"))
-    rows = cells.select(*keys, row).distinct()
-    cols = cells.select(*keys, col).distinct()
-    grid = rows.join(cols, keys).join(cells, [*keys, row, col], "left").fillna(0.0, ["o"])
-    row_tot = grid.groupBy(*keys, row).agg(F.sum("o").alias("row_total"))
-    col_tot = grid.groupBy(*keys, col).agg(F.sum("o").alias("col_total"))
-    dims = grid.groupBy(*keys).agg(
-        F.sum("o").alias("grand_total"),
-        F.countDistinct(row).alias("n_rows"),
-        F.countDistinct(col).alias("n_cols"),
+    row_tot = cells.groupBy(*keys, row).agg(F.sum("o").alias("row_total"))
+    col_tot = cells.groupBy(*keys, col).agg(F.sum("o").alias("col_total"))
+    inv_rows = row_tot.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(F.try_divide(F.lit(1.0), F.col("row_total"))).alias("inv_rows"),
+        F.min("row_total").alias("min_row"),
     )
-    full = grid.join(row_tot, [*keys, row]).join(col_tot, [*keys, col]).join(dims, keys)
-    expected = F.when(
-        F.col("grand_total") != 0, F.col("row_total") * F.col("col_total") / F.col("grand_total")
+    inv_cols = col_tot.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_cols"),
+        F.sum(F.try_divide(F.lit(1.0), F.col("col_total"))).alias("inv_cols"),
+        F.min("col_total").alias("min_col"),
+        F.sum("col_total").alias("grand_total"),
     )
-    dof = (F.col("n_rows") - 1) * (F.col("n_cols") - 1)
-    return full.withColumns({"expected": expected, "dof": dof.cast("int")})
+    full = cells.join(row_tot, [*keys, row]).join(col_tot, [*keys, col]).join(inv_rows, keys).join(inv_cols, keys)
+    expected = F.try_divide(F.col("row_total") * F.col("col_total"), F.col("grand_total"))
+    dof = ((F.col("n_rows") - 1) * (F.col("n_cols") - 1)).cast("int")
+    return full.withColumns({"expected": expected, "dof": dof}), keys
 
 
 def chi2_expected(df: DataFrame, keys: list[str], row: str, col: str, observed: str) -> DataFrame:
-    """Every cell with its observed and expected count (null when the total is 0)."""
-    cells = _cells(df, keys, row, col, observed)
+    """Every present cell with its observed and expected count (null when the total is 0)."""
+    cells, _ = _cells(df, keys, row, col, observed)
     return cells.select(*keys, row, col, F.col("o").alias("observed"), "expected")
 
 
@@ -52,20 +61,24 @@ def chi2_independence(df: DataFrame, keys: list[str], row: str, col: str, observ
     max(|O - E| - 0.5, 0). With none, the statistic is 0 and p is 1. A zero
     row or column total leaves statistic and p_value null.
     """
-    cells = _cells(df, keys, row, col, observed)
-    diff = F.abs(F.col("o") - F.col("expected"))
-    diff = F.when(F.col("dof") == 1, F.greatest(diff - 0.5, F.lit(0.0))).otherwise(diff)
-    term = diff * diff / F.col("expected")
-    zero_margin = (F.col("row_total") == 0) | (F.col("col_total") == 0)
+    cells, group = _cells(df, keys, row, col, observed)
     aggs = [
-        F.sum(term).alias("_statistic"),
+        F.sum(F.try_divide(F.col("o") * F.col("o"), F.col("expected"))).alias("_o2e"),
+        F.max(F.abs(F.col("o") - F.col("expected"))).alias("_diff"),
+        F.max("grand_total").alias("_n"),
+        F.max("inv_rows").alias("_inv_rows"),
+        F.max("inv_cols").alias("_inv_cols"),
         F.max("dof").alias("dof"),
-        F.max(zero_margin.cast("int")).alias("_zero"),
+        F.min(F.least("min_row", "min_col")).alias("_min_margin"),
     ]
     summary = cells.groupBy(*keys).agg(*aggs) if keys else cells.agg(*aggs)
-    ok = (F.col("_zero") == 0) & F.col("dof").isNotNull()
-    statistic = F.when(ok & (F.col("dof") == 0), F.lit(0.0)).when(ok, F.col("_statistic"))
-    p_value = F.when(ok & (F.col("dof") == 0), F.lit(1.0)).when(
-        ok, chi2_upper_tail(F.col("_statistic"), F.col("dof"))
-    )
-    return summary.select(*keys, statistic.alias("statistic"), "dof", p_value.alias("p_value"))
+    n = F.col("_n")
+    pearson = F.greatest(F.col("_o2e") - n, F.lit(0.0))
+    corrected = F.greatest(F.col("_diff") - 0.5, F.lit(0.0))
+    yates = corrected * corrected * n * F.col("_inv_rows") * F.col("_inv_cols")
+    raw = F.when(F.col("dof") == 1, yates).otherwise(pearson)
+    ok = (F.col("_min_margin") > 0) & F.col("dof").isNotNull()
+    statistic = F.when(ok & (F.col("dof") == 0), F.lit(0.0)).when(ok, raw)
+    p_value = F.when(ok & (F.col("dof") == 0), F.lit(1.0)).when(ok, chi2_upper_tail(raw, F.col("dof")))
+    out = summary.select(*keys, statistic.alias("statistic"), "dof", p_value.alias("p_value"))
+    return out

@@ -164,3 +164,19 @@ def test_monthly_sum_u_tests_match_brute_force(spark, data_dir, job, measure):
         exact += method == "exact"
     if measure == "score":
         assert exact > 0
+
+
+@pytest.mark.parametrize(
+    "cells, table",
+    [
+        ([("before", 0, 5), ("before", 1, 3), ("after", 0, 4)], [[5, 3], [4, 0]]),
+        ([("before", 0, 10), ("before", 1, 7), ("before", 2, 2), ("after", 0, 3), ("after", 2, 9)], [[10, 7, 2], [3, 0, 9]]),
+    ],
+)
+def test_chi2_counts_absent_cells_as_zero(spark, cells, table):
+    df = spark.createDataFrame(cells, "period string, release int, observed bigint")
+    got = chi_square.chi2_independence(df, [], "period", "release", "observed").first()
+    stat, dof, p = chi2_test(table)
+    assert got["dof"] == dof
+    assert got["statistic"] == pytest.approx(stat, rel=1e-9)
+    assert got["p_value"] == pytest.approx(p, abs=1e-12)
