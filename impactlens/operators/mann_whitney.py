@@ -10,6 +10,11 @@ lie below each value, and one more aggregation yields U, the sample sizes and
 the tie term. Small tie-free samples get the exact p-value from the null
 distribution of U, computed once per distinct pair of sample sizes; all
 others get the normal approximation with continuity correction.
+
+Costs: the window runs over one group's distinct values (for monthly series,
+at most the number of months), and building the null distribution for sizes
+m <= 8 and n takes about (m n)^2 array steps once per distinct (m, n), which
+is instant for monthly series and grows quadratically for long ones.
 """
 
 from __future__ import annotations
@@ -120,11 +125,11 @@ def mann_whitney(
     joined = join_on_keys(stats, _exact_tails(stats, keys), keys, "left")
 
     nn = (n1 + n2).cast("double")
-    var = n1 * n2 / 12.0 * (nn + 1 - F.col("tie_term") / (nn * (nn - 1)))
+    var = n1 * n2 / 12.0 * (nn + 1 - F.try_divide(F.col("tie_term"), nn * (nn - 1)))
     mean = n1 * n2 / 2.0
     sd = F.sqrt(var)
-    asym_less = F.when(var <= 0, F.lit(1.0)).otherwise(normal_cdf((F.col("u") - mean + 0.5) / sd))
-    asym_greater = F.when(var <= 0, F.lit(1.0)).otherwise(normal_cdf((mean - F.col("u") + 0.5) / sd))
+    asym_less = F.when(var <= 0, F.lit(1.0)).otherwise(normal_cdf(F.try_divide(F.col("u") - mean + 0.5, sd)))
+    asym_greater = F.when(var <= 0, F.lit(1.0)).otherwise(normal_cdf(F.try_divide(mean - F.col("u") + 0.5, sd)))
     exact = F.col("method") == "exact"
     p_less = F.when(exact, F.col("exact_less")).otherwise(asym_less)
     p_greater = F.when(exact, F.col("exact_greater")).otherwise(asym_greater)
