@@ -10,6 +10,7 @@ updates that month.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,21 +39,38 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "
     )
 
 
-def _run(stream: DataFrame, checkpoint: str, handle, mode: str = "update") -> None:
+# Default trigger: consume everything available, then stop. Pass e.g.
+# {"processingTime": "1 minute"} to keep a job running.
+UNTIL_CAUGHT_UP = {"availableNow": True}
+
+
+def _run(
+    stream: DataFrame,
+    checkpoint: str,
+    handle,
+    mode: str = "update",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start ``stream`` into ``handle`` per micro-batch; wait when it runs until caught up."""
+    trigger = trigger or UNTIL_CAUGHT_UP
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
-    query.awaitTermination()
+    if trigger == UNTIL_CAUGHT_UP:
+        query.awaitTermination()
+    return query
 
 
 MONTH_KEYS = ["subreddit", "year", "month"]
 
 
-def maintain_monthly_replies(spark: SparkSession, replies: DataFrame, target: str, checkpoint: str) -> None:
+def maintain_monthly_replies(
+    spark: SparkSession, replies: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Keep (subreddit, year, month, n_rows) of a reply stream in the keyed table ``target``."""
     counts = (
         replies.where(F.col("subreddit").isNotNull() & F.col("year").isNotNull() & F.col("month").isNotNull())
@@ -63,7 +81,7 @@ def maintain_monthly_replies(spark: SparkSession, replies: DataFrame, target: st
     def handle(batch: DataFrame, _epoch: int) -> None:
         merge_keyed(spark, target, batch, MONTH_KEYS, replace_rule(MONTH_KEYS))
 
-    _run(counts, checkpoint, handle)
+    return _run(counts, checkpoint, handle, trigger=trigger)
 
 
 def stream_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -76,8 +94,13 @@ def stream_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def maintain_release_comparison(
-    spark: SparkSession, posts: DataFrame, calendar: DataFrame, base: str, checkpoint: str
-) -> None:
+    spark: SparkSession,
+    posts: DataFrame,
+    calendar: DataFrame,
+    base: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Keep the flagship comparison current from a post stream.
 
     Monthly post counts live in a keyed rollup; after each micro-batch the
@@ -101,7 +124,7 @@ def maintain_release_comparison(
         fresh = release_comparison(mine, calendar, "count")
         merge_keyed(spark, result_path, fresh, ["subreddit"], replace_rule(["subreddit"]))
 
-    _run(counts, checkpoint, handle)
+    return _run(counts, checkpoint, handle, trigger=trigger)
 
 
 def stream_release_comparison(spark: SparkSession, root: str) -> DataFrame:
@@ -116,13 +139,20 @@ def stream_release_comparison(spark: SparkSession, root: str) -> DataFrame:
     return read_keyed(spark, f"{base}/result", schema)
 
 
-def upsert_stream(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, order: list[str]) -> None:
+def upsert_stream(
+    spark: SparkSession,
+    stream: DataFrame,
+    target: str,
+    checkpoint: str,
+    order: list[str],
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Merge every micro-batch of ``stream`` into the current-state table ``target`` by id."""
 
     def handle(batch: DataFrame, _epoch: int) -> None:
         merge_keyed(spark, target, batch, ["id"], latest_rule(order))
 
-    _run(stream, checkpoint, handle, mode="append")
+    return _run(stream, checkpoint, handle, mode="append", trigger=trigger)
 
 
 def stream_upsert_comments(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +169,9 @@ QUARANTINE_SCHEMA = struct_of(
 )
 
 
-def ingest_lines(spark: SparkSession, lines: DataFrame, base: str, checkpoint: str) -> None:
+def ingest_lines(
+    spark: SparkSession, lines: DataFrame, base: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Route streamed archive lines: bad ones to ``base/quarantine``, good ones typed
     to ``base/typed/<source>``. Each micro-batch writes its own epoch partition,
     so a replayed epoch replaces its earlier output instead of adding to it."""
@@ -147,7 +179,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, base: str, checkpoint: s
     def handle(batch: DataFrame, epoch: int) -> None:
         route_lines(batch.withColumn("epoch", F.lit(epoch)), base, partition=["epoch"])
 
-    _run(lines, checkpoint, handle, mode="append")
+    return _run(lines, checkpoint, handle, mode="append", trigger=trigger)
 
 
 def stream_quarantine_lines(spark: SparkSession, root: str) -> DataFrame:
