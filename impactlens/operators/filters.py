@@ -24,7 +24,8 @@ def filter_entity(activity: DataFrame, name: str) -> DataFrame:
 def filter_entities_in(activity: DataFrame, names: DataFrame) -> DataFrame:
     """Rows whose community is listed in ``names`` (a ``subreddit`` column)."""
     listed = names.where(F.col("subreddit").isNotNull()).select("subreddit").distinct()
-    return activity.join(listed, "subreddit", "left_semi")
+    kept = activity.join(listed, "subreddit", "left_semi")
+    return kept.select(*[F.col(f"`{c}`") for c in activity.columns])
 
 
 def filter_years(activity: DataFrame, years: Iterable[int], from_year: int | None = None) -> DataFrame:

@@ -37,8 +37,9 @@ def period_filter(years: Iterable[int], from_year: int | None, months: Iterable[
 
 
 def keep_rows(activity: DataFrame, names: DataFrame, period: Column) -> DataFrame:
-    """Rows of a listed community inside the period; names arrive pre-broadcast."""
-    return activity.where(F.col("subreddit").isNotNull() & period).join(names, "subreddit", "left_semi")
+    """Rows of a listed community inside the period, columns in source order."""
+    kept = activity.where(F.col("subreddit").isNotNull() & period).join(names, "subreddit", "left_semi")
+    return kept.select(*[F.col(f"`{c}`") for c in activity.columns])
 
 
 def extract(
@@ -111,6 +112,7 @@ def extract_incremental(
             keep_rows(stream, names, period)
             .writeStream.format("json")
             .option("compression", "gzip")
+            .option("ignoreNullFields", "false")
             .option("checkpointLocation", f"{checkpoint}/{source}")
             .trigger(availableNow=True)
             .start(f"{out}/{source}")

@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame
 
 
 def write_json_gzip(df: DataFrame, path: str) -> None:
-    """All columns as gzip JSON Lines, replacing whatever is at ``path``."""
-    df.write.mode("overwrite").option("compression", "gzip").json(path)
+    """All columns as gzip JSON Lines, replacing whatever is at ``path``.
+
+    Null values are written as ``null`` rather than left out, so every line
+    carries every column.
+    """
+    df.write.mode("overwrite").option("compression", "gzip").option("ignoreNullFields", "false").json(path)
 
 
 def write_partitioned(df: DataFrame, path: str, columns: list[str], fmt: str = "parquet") -> None:

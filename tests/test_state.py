@@ -97,3 +97,17 @@ def test_incremental_extract_equals_full_extract(spark, data_dir):
     got = extract.extracted_rows(spark, f"{base}/out")
     want = extract.extracted_rows(spark, full)
     assert as_multiset(got.collect()) == as_multiset(want.collect())
+
+
+def test_extract_writes_every_column_unchanged(spark, data_dir):
+    root = f"{data_dir}/odd"
+    posts, replies, releases = tables.posts(spark, root), tables.replies(spark, root), tables.releases(spark, root)
+    out = folder(spark, "extract-columns")
+    extract.extract(posts, replies, releases, out)
+    names = releases.select("subreddit").distinct()
+    period = extract.period_filter(extract.DEFAULT_YEARS, extract.DEFAULT_FROM_YEAR, extract.DEFAULT_MONTHS)
+    for source, df in (("submissions", posts), ("comments", replies)):
+        stored = spark.read.schema(df.schema).json(f"{out}/{source}")
+        assert as_multiset(stored.collect()) == as_multiset(extract.keep_rows(df, names, period).collect())
+        first = spark.read.text(f"{out}/{source}").first()["value"]
+        assert all(f'"{c}"' in first for c in df.columns)
