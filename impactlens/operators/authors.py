@@ -112,3 +112,59 @@ def approx_distinct_authors_monthly(activity: DataFrame, rsd: float = APPROX_RSD
         .groupBy("source", "subreddit", "year", "month")
         .agg(F.approx_count_distinct("author", rsd).cast("bigint").alias("authors"))
     )
+
+
+def shared_author_spillover(activity: DataFrame, calendar: DataFrame, months_before: int = 3) -> DataFrame:
+    """Neighbouring communities of each release and their activity around it.
+
+    A release's audience is the set of authors active in its community in
+    the ``months_before`` months before the release month. A neighbour is any
+    other community where at least one audience member was active in those
+    same months; for it the job reports the shared authors and its rows
+    (posts and replies) in the release month and in the month before.
+
+    Activity is first reduced to distinct (community, author, month). The
+    audience side is bounded by the calendar, so the join on author grows
+    with each audience member's other communities, not with raw rows.
+    """
+    releases = dated_releases(calendar).select(*RELEASE_KEYS)
+    rel_index = month_index(F.col("year"), F.col("month"))
+    monthly = (
+        _authored(activity)
+        .select("subreddit", "author", activity_month_index().alias("a_index"))
+        .distinct()
+    )
+    audience = (
+        monthly.join(releases, "subreddit")
+        .where(F.col("a_index").between(rel_index - months_before, rel_index - 1))
+        .select(*RELEASE_KEYS, "author")
+        .distinct()
+    )
+    elsewhere = monthly.select(
+        F.col("subreddit").alias("neighbour"), F.col("author").alias("n_author"), F.col("a_index").alias("n_index")
+    )
+    rel_idx = month_index(audience.year, audience.month)
+    shared = (
+        audience.join(elsewhere, audience.author == elsewhere.n_author)
+        .where(
+            (F.col("neighbour") != F.col("subreddit"))
+            & F.col("n_index").between(rel_idx - months_before, rel_idx - 1)
+        )
+        .groupBy(*RELEASE_KEYS, "neighbour")
+        .agg(F.countDistinct("author").alias("shared_authors"))
+    )
+    rows = activity.where(placed()).groupBy(
+        F.col("subreddit").alias("neighbour"), activity_month_index().alias("r_index")
+    ).agg(F.count(F.lit(1)).alias("rows"))
+    at = month_index(F.col("year"), F.col("month"))
+    in_month = rows.select(F.col("neighbour").alias("m_name"), F.col("r_index").alias("m_index"), F.col("rows").alias("release_rows"))
+    before = rows.select(F.col("neighbour").alias("p_name"), F.col("r_index").alias("p_index"), F.col("rows").alias("previous_rows"))
+    out = shared.join(in_month, (F.col("neighbour") == F.col("m_name")) & (F.col("m_index") == at), "left")
+    out = out.join(before, (F.col("neighbour") == F.col("p_name")) & (F.col("p_index") == at - 1), "left")
+    return out.select(
+        *RELEASE_KEYS,
+        "neighbour",
+        F.col("shared_authors").cast("bigint"),
+        F.coalesce(F.col("release_rows"), F.lit(0)).cast("bigint").alias("neighbour_release_rows"),
+        F.coalesce(F.col("previous_rows"), F.lit(0)).cast("bigint").alias("neighbour_previous_rows"),
+    )

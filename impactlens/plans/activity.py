@@ -36,6 +36,12 @@ def distinct_authors_before_after(spark: SparkSession, root: str) -> DataFrame:
     return authors.distinct_authors_before_after(activity, inputs.calendar(spark, root))
 
 
+def shared_author_spillover(spark: SparkSession, root: str) -> DataFrame:
+    """Communities sharing authors with a releasing community, and their activity around the release."""
+    activity = _activity(spark, root, "subreddit", "author", "year", "month")
+    return authors.shared_author_spillover(activity, inputs.calendar(spark, root))
+
+
 def new_commenters_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Reply authors writing their first reply in a community, per month."""
     return authors.new_commenters_by_month(tables.replies(spark, root))

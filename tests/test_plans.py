@@ -14,6 +14,7 @@ LAZY_JOBS = [
     analysis.mann_whitney_monthly, analysis.mann_whitney_two_sided, analysis.mann_whitney_monthly_comment_sum,
     analysis.join_release_month, analysis.join_previous_month, analysis.score_release_comparison,
     activity.distinct_authors_before_after, activity.new_commenters_by_month, activity.release_author_retention,
+    activity.shared_author_spillover,
     activity.approx_distinct_authors_monthly, activity.monthly_growth_rates, activity.replies_per_post_monthly,
     activity.trend_counterfactual, activity.interrupted_time_series, activity.activity_changepoint,
     activity.daily_activity_around_release, activity.release_week_activity, activity.top_posts_release_month,
