@@ -11,7 +11,7 @@ from impactlens.operators.latest import POST_ORDER, REPLY_ORDER, latest_versions
 from impactlens.operators.rollup import SOURCE_POSTS, SOURCE_REPLIES, source_rollup
 from impactlens.sources import tables
 from impactlens.sources.sinks import write_partitioned
-from impactlens.sources.store import merge_keyed, read_keyed, read_or_empty
+from impactlens.sources.store import NEW, merge_keyed, read_keyed, read_or_empty
 from impactlens.workspace import cut_lineage, run_folder
 
 ROLLUP_COLUMNS = ["source", "subreddit", "year", "month", "n_rows", "n_measured", "measure_sum"]
@@ -38,8 +38,9 @@ def convert_archive_partitioned(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_rule(order: list[str]):
-    def rule(current: DataFrame, updates: DataFrame) -> DataFrame:
-        return latest_versions(current.unionByName(updates), order)
+    """A merge rule keeping the latest version of each id among current and new rows."""
+    def rule(rows: DataFrame, group: list[str]) -> DataFrame:
+        return latest_versions(rows.drop(NEW), order, group=group)
 
     return rule
 

@@ -28,7 +28,13 @@ BUCKET = "bucket"
 LAYOUT = "_layout"
 _MISSING = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
-MergeRule = Callable[[DataFrame, DataFrame], DataFrame]
+# A merge rule receives the touched buckets' rows and the update's rows in one
+# frame, already partitioned by bucket, with a boolean ``NEW`` column marking
+# update rows, plus the group columns (the keys and the bucket). It returns the
+# new rows of those buckets, grouping by the group columns only, so Spark
+# keeps the bucket partitioning and shuffles the rows once.
+MergeRule = Callable[[DataFrame, list[str]], DataFrame]
+NEW = "_new"
 
 
 def bucket_of(keys: list[str], buckets: int) -> Column:
@@ -74,35 +80,37 @@ def merge_keyed(
     rule: MergeRule,
     buckets: int | None = None,
 ) -> None:
-    """Merge ``updates`` into the keyed table at ``path`` with ``rule(current, updates)``.
+    """Merge ``updates`` into the keyed table at ``path`` with ``rule``.
 
     ``buckets`` only applies when the table is created; an existing table keeps its own.
     """
     schema = updates.schema
     buckets = table_buckets(spark, path, buckets)
+    new = updates.withColumns({BUCKET: bucket_of(keys, buckets), NEW: F.lit(True)})
     stored = read_if_present(spark, path, StructType(schema.fields + [StructField(BUCKET, IntegerType())]))
     if stored is None:
-        # First write: nothing is read from the target, so no lineage to cut.
-        staged = rule(spark.createDataFrame([], schema), updates).withColumn(BUCKET, bucket_of(keys, buckets))
+        rows = new
     else:
-        touched = updates.select(bucket_of(keys, buckets).alias(BUCKET)).distinct()
-        current = stored.join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET)
-        merged = rule(current, updates).withColumn(BUCKET, bucket_of(keys, buckets))
-        staged = cut_lineage(merged)
+        touched = new.select(BUCKET).distinct()
+        old = stored.join(F.broadcast(touched), BUCKET, "left_semi").withColumn(NEW, F.lit(False))
+        rows = old.unionByName(new)
+    merged = rule(rows.repartition(BUCKET), [*keys, BUCKET]).select(*[F.col(f"`{f.name}`") for f in schema.fields], BUCKET)
+    # Reading and replacing the same buckets needs the lineage cut first.
+    staged = merged if stored is None else cut_lineage(merged)
     (
-        staged.repartition(BUCKET)
-        .write.mode("overwrite")
+        staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
     )
 
 
-def replace_rule(keys: list[str]) -> MergeRule:
-    """Rows of the update replace current rows with the same key."""
+def replace_rule() -> MergeRule:
+    """Rows of the update (one per key) replace current rows with the same key."""
 
-    def rule(current: DataFrame, updates: DataFrame) -> DataFrame:
-        kept = current.join(updates.select(*keys), keys, "left_anti")
+    def rule(rows: DataFrame, group: list[str]) -> DataFrame:
+        updates = rows.where(F.col(NEW))
+        kept = rows.where(~F.col(NEW)).join(updates.select(*group), group, "left_anti")
         return kept.unionByName(updates)
 
     return rule

@@ -79,7 +79,7 @@ def maintain_monthly_replies(
     )
 
     def handle(batch: DataFrame, _epoch: int) -> None:
-        merge_keyed(spark, target, batch, MONTH_KEYS, replace_rule(MONTH_KEYS))
+        merge_keyed(spark, target, batch, MONTH_KEYS, replace_rule())
 
     return _run(counts, checkpoint, handle, trigger=trigger)
 
@@ -115,14 +115,14 @@ def maintain_release_comparison(
     rollup_path, result_path = f"{base}/rollup", f"{base}/result"
 
     def handle(batch: DataFrame, _epoch: int) -> None:
-        merge_keyed(spark, rollup_path, batch, MONTH_KEYS, replace_rule(MONTH_KEYS))
+        merge_keyed(spark, rollup_path, batch, MONTH_KEYS, replace_rule())
         stored = read_keyed(spark, rollup_path, batch.schema).withColumn(
             "measure_sum", F.lit(None).cast("bigint")
         )
         touched = batch.select("subreddit").distinct()
         mine = stored.join(touched, "subreddit", "left_semi")
         fresh = release_comparison(mine, calendar, "count")
-        merge_keyed(spark, result_path, fresh, ["subreddit"], replace_rule(["subreddit"]))
+        merge_keyed(spark, result_path, fresh, ["subreddit"], replace_rule())
 
     return _run(counts, checkpoint, handle, trigger=trigger)
 
