@@ -111,3 +111,20 @@ def test_extract_writes_every_column_unchanged(spark, data_dir):
         assert as_multiset(stored.collect()) == as_multiset(extract.keep_rows(df, names, period).collect())
         first = spark.read.text(f"{out}/{source}").first()["value"]
         assert all(f'"{c}"' in first for c in df.columns)
+
+
+def test_continuous_trigger_returns_a_running_query(spark, data_dir):
+    replies = tables.replies(spark, f"{data_dir}/sf0.01")
+    base = folder(spark, "continuous")
+    write_parts(replies, f"{base}/incoming", 2)
+    stream = streaming.file_stream(spark, f"{base}/incoming", replies.schema)
+    query = streaming.maintain_monthly_replies(
+        spark, stream, f"{base}/table", f"{base}/ckpt", trigger={"processingTime": "1 second"}
+    )
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(f"{base}/table").agg(F.sum("n_rows")).first()[0]
+    assert got == replies.where("subreddit IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL").count()
