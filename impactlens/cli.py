@@ -3,7 +3,8 @@
     python -m impactlens release_comparison /data/forum /out/release_comparison
 
 The result is written as Parquet (or ``--format json|csv``) to the output
-folder, replacing earlier output. The session comes from the usual Spark
+folder, which must not exist yet unless ``--replace`` is given. The session
+comes from the usual Spark
 settings (``spark-submit`` flags or ``spark-defaults.conf``); set
 ``spark.checkpoint.dir`` to shared storage for jobs that keep state.
 """
@@ -41,10 +42,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("root", help="folder holding <table>.parquet inputs")
     parser.add_argument("out", help="folder to write the result to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    parser.add_argument("--replace", action="store_true", help="replace an existing output folder")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"impactlens-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.root)
-    writer = result.write.mode("overwrite").format(args.format)
+    writer = result.write.mode("overwrite" if args.replace else "errorifexists").format(args.format)
     if args.format == "csv":
         writer = writer.option("header", "true")
     writer.save(args.out)
