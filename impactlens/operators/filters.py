@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from impactlens.functions.dates import month_index
@@ -28,17 +28,25 @@ def filter_entities_in(activity: DataFrame, names: DataFrame) -> DataFrame:
     return kept.select(*[F.col(f"`{c}`") for c in activity.columns])
 
 
-def filter_years(activity: DataFrame, years: Iterable[int], from_year: int | None = None) -> DataFrame:
-    """Rows of the listed years, or of ``from_year`` onward."""
+def years_predicate(years: Iterable[int], from_year: int | None = None) -> Column:
     cond = F.col("year").isin(*list(years))
     if from_year is not None:
         cond = cond | (F.col("year") >= from_year)
-    return activity.where(cond)
+    return cond
+
+
+def months_predicate(months: Iterable[int]) -> Column:
+    return F.col("month").isin(*list(months))
+
+
+def filter_years(activity: DataFrame, years: Iterable[int], from_year: int | None = None) -> DataFrame:
+    """Rows of the listed years, or of ``from_year`` onward."""
+    return activity.where(years_predicate(years, from_year))
 
 
 def filter_months(activity: DataFrame, months: Iterable[int]) -> DataFrame:
     """Rows of the listed months of any year."""
-    return activity.where(F.col("month").isin(*list(months)))
+    return activity.where(months_predicate(months))
 
 
 def _with_releases(activity: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from impactlens.operators.filters import months_predicate, years_predicate
 from impactlens.sources import tables
 from impactlens.sources.schemas import POST_SCHEMA, REPLY_SCHEMA
 from impactlens.sources.sinks import write_json_gzip
@@ -30,10 +31,7 @@ def calendar_names(releases: DataFrame) -> DataFrame:
 
 
 def period_filter(years: Iterable[int], from_year: int | None, months: Iterable[int]) -> Column:
-    in_years = F.col("year").isin(*years)
-    if from_year is not None:
-        in_years = in_years | (F.col("year") >= from_year)
-    return in_years & F.col("month").isin(*months)
+    return years_predicate(years, from_year) & months_predicate(months)
 
 
 def keep_rows(activity: DataFrame, names: DataFrame, period: Column) -> DataFrame:

@@ -45,6 +45,3 @@ def rollup(spark: SparkSession, root: str, shared: bool = False) -> DataFrame:
 def posts_of(rollup_table: DataFrame) -> DataFrame:
     return rollup_table.where(F.col("source") == SOURCE_POSTS)
 
-
-def replies_of(rollup_table: DataFrame) -> DataFrame:
-    return rollup_table.where(F.col("source") == SOURCE_REPLIES)

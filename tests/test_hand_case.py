@@ -82,3 +82,25 @@ def test_flagship_plan_has_no_python_or_cartesian_product(frames):
     plan = comparison.release_comparison(posts, F.broadcast(calendar), "count")._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_filters(spark):
+    from impactlens.operators import filters
+
+    releases = release_calendar(spark.createDataFrame(RELEASES, "subreddit string, year int, month int, day int"))
+    posts = spark.createDataFrame(POSTS, "id string, subreddit string, year int, month int, num_comments bigint")
+
+    def ids(df):
+        return sorted(r["id"] for r in df.collect())
+
+    assert ids(filters.filter_entity(posts, "a")) == ["p13"]
+    assert ids(filters.filter_entities_in(posts, releases)) == sorted(set(ids(posts)) - {"p13"})
+    assert filters.filter_entities_in(posts, releases).columns == posts.columns
+    assert ids(filters.filter_years(posts, [2020], 2021)) == [p[0] for p in POSTS if p[2] is not None and p[0] != "p14"]
+    assert ids(filters.filter_years(posts, [2021])) == ["p09", "p10", "p11", "p12"]
+    assert ids(filters.filter_months(posts, [9, 12])) == ["p02", "p03", "p07", "p08"]
+    assert ids(filters.filter_release_month(posts, "A", 2020, 10)) == ["p04", "p05", "p06"]
+    assert ids(filters.filter_before_release(posts, releases)) == ["p01", "p02", "p03", "p07", "p08", "p10"]
+    assert ids(filters.filter_from_release(posts, releases)) == ["p04", "p05", "p06", "p09", "p11", "p12"]
+    assert ids(filters.join_release_month(posts, releases)) == ["p04", "p05", "p06", "p09", "p11", "p12"]
+    assert ids(filters.join_previous_month(posts, releases)) == ["p02", "p03", "p08"]
