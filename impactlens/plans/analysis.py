@@ -1,9 +1,11 @@
 """Release-impact jobs: calendars, monthly series, comparisons, totals and tests.
 
 Every function takes (spark, root), where ``root`` is a folder holding the
-tables as ``<name>.parquet``, and returns a lazy DataFrame. Apart from the
-bounded size check of the calendar, nothing runs until the caller acts on
-the result; all communities and releases are handled in one plan.
+tables as ``<name>.parquet``, and returns a DataFrame over all communities
+and releases at once. Most are lazy. Jobs that read a small intermediate from
+several branches (the rollup, a contingency table) materialise it in the
+shared folder when called, and jobs that also write side outputs (samples,
+charts, the stored rollup) write them when called.
 """
 
 from __future__ import annotations
