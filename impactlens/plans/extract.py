@@ -85,7 +85,7 @@ def extract_incremental(
     years: Iterable[int] = DEFAULT_YEARS,
     from_year: int | None = DEFAULT_FROM_YEAR,
     months: Iterable[int] = DEFAULT_MONTHS,
-    files_per_batch: int = 8,
+    files_per_batch: int = 1000,
 ) -> None:
     """The extract as a restartable stream over archive files as they arrive.
 

@@ -24,16 +24,20 @@ from impactlens.sources.schemas import POST_SCHEMA, REPLY_SCHEMA, struct_of
 from impactlens.sources.store import merge_keyed, read_keyed, read_or_empty, replace_rule
 from impactlens.workspace import run_folder
 
-FILES_PER_BATCH = 8
+# Files per micro-batch: large enough that per-batch overhead stays small
+# next to the work on a big archive, small enough to bound one batch.
+FILES_PER_BATCH = 1000
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """A stream of the files of the table at ``path``, a few files per micro-batch."""
+def file_stream(
+    spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A stream of the files of the table at ``path``, ``files_per_batch`` files per micro-batch."""
     location, options = tables.stream_input(spark, path, schema, fmt)
     return (
         spark.readStream.schema(schema)
         .options(**options)
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
+        .option("maxFilesPerTrigger", files_per_batch)
         .format(fmt)
         .load(location)
     )

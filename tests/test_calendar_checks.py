@@ -119,10 +119,11 @@ def test_stream_comparison_after_restart_equals_batch(spark, data_dir):
     incoming = f"{base}/incoming"
     calendar = release_calendar(tables.releases(spark, root))
     posts.where(F.col("year") < 2020).repartition(3).write.mode("append").parquet(incoming)
-    streaming.maintain_release_comparison(spark, streaming.file_stream(spark, incoming, posts.schema), calendar, base, f"{base}/ckpt")
+    first_stream = streaming.file_stream(spark, incoming, posts.schema, files_per_batch=2)
+    streaming.maintain_release_comparison(spark, first_stream, calendar, base, f"{base}/ckpt")
     posts.where(~(F.col("year") < 2020) | F.col("year").isNull()).repartition(3).write.mode("append").parquet(incoming)
     for _restart in range(2):
-        stream = streaming.file_stream(spark, incoming, posts.schema)
+        stream = streaming.file_stream(spark, incoming, posts.schema, files_per_batch=2)
         streaming.maintain_release_comparison(spark, stream, calendar, base, f"{base}/ckpt")
     got = spark.read.parquet(f"{base}/result").select("subreddit", "release_total_comments", "previous_total_comments")
     want = analysis.release_comparison(spark, root).collect()

@@ -61,10 +61,11 @@ def test_stream_monthly_counts_after_restart(spark, data_dir):
     incoming = f"{base}/incoming"
     first, rest = replies.where(F.col("year") < 2019), replies.where(~(F.col("year") < 2019) | F.col("year").isNull())
     write_parts(first, incoming, 3)
-    streaming.maintain_monthly_replies(spark, streaming.file_stream(spark, incoming, replies.schema), f"{base}/table", f"{base}/ckpt")
+    first_stream = streaming.file_stream(spark, incoming, replies.schema, files_per_batch=2)
+    streaming.maintain_monthly_replies(spark, first_stream, f"{base}/table", f"{base}/ckpt")
     write_parts(rest, incoming, 3)
     for _restart in range(2):
-        stream = streaming.file_stream(spark, incoming, replies.schema)
+        stream = streaming.file_stream(spark, incoming, replies.schema, files_per_batch=2)
         streaming.maintain_monthly_replies(spark, stream, f"{base}/table", f"{base}/ckpt")
     got = spark.read.parquet(f"{base}/table").select("subreddit", "year", "month", "n_rows")
     want = (
