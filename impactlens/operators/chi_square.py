@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from impactlens.functions.pvalues import chi2_upper_tail
+from impactlens.operators.keys import join_on_keys
 
 _TABLE = "_table"
 
@@ -42,7 +43,9 @@ def _cells(df: DataFrame, keys: list[str], row: str, col: str, observed: str) ->
         F.min("col_total").alias("min_col"),
         F.sum("col_total").alias("grand_total"),
     )
-    full = cells.join(row_tot, [*keys, row]).join(col_tot, [*keys, col]).join(inv_rows, keys).join(inv_cols, keys)
+    full = join_on_keys(cells, row_tot, [*keys, row])
+    full = join_on_keys(full, col_tot, [*keys, col])
+    full = join_on_keys(join_on_keys(full, inv_rows, keys), inv_cols, keys)
     expected = F.try_divide(F.col("row_total") * F.col("col_total"), F.col("grand_total"))
     dof = ((F.col("n_rows") - 1) * (F.col("n_cols") - 1)).cast("int")
     return full.withColumns({"expected": expected, "dof": dof}), keys

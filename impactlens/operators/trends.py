@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from impactlens.functions.dates import month_index
+from impactlens.operators.keys import join_on_keys
 from impactlens.operators.rollup import SOURCE_POSTS, SOURCE_REPLIES
 
 MIN_FIT_POINTS = 3
@@ -79,7 +80,7 @@ def trend_counterfactual(activity: DataFrame, grid: DataFrame, keys: list[str])
         *_line_sums(s, F.col("count"), F.col("period") == "before", "b"),
         F.sum(F.when(s == 0, F.col("count"))).alias("observed"),
     )
-    joined = grid.join(sums, keys, "left")
+    joined = join_on_keys(grid, sums, keys, "left")
     a_s, b = _line_fit("b")
     rel_t = month_index("release_year", "release_month").cast("double")
     return joined.select(
@@ -105,7 +106,7 @@ def interrupted_time_series(activity: DataFrame, grid: DataFrame, keys: list[str
         *_line_sums(s, F.col("count"), F.col("period") == "before", "b"),
         *_line_sums(s, F.col("count"), F.col("period") == "after", "a"),
     )
-    joined = grid.join(sums, keys, "left")
+    joined = join_on_keys(grid, sums, keys, "left")
     a0, s0 = _line_fit("b")
     a1, s1 = _line_fit("a")
     both = a0.isNotNull() & a1.isNotNull()

@@ -180,3 +180,12 @@ def test_chi2_counts_absent_cells_as_zero(spark, cells, table):
     assert got["dof"] == dof
     assert got["statistic"] == pytest.approx(stat, rel=1e-9)
     assert got["p_value"] == pytest.approx(p, abs=1e-12)
+
+
+def test_keyed_chi2_keeps_tables_with_null_keys(spark):
+    rows = [(None, "before", 0, 12), (None, "before", 1, 5), (None, "after", 0, 7), (None, "after", 1, 16),
+            ("t", "before", 0, 10), ("t", "before", 1, 10), ("t", "after", 0, 10), ("t", "after", 1, 11)]
+    df = spark.createDataFrame(rows, "k string, period string, release int, observed bigint")
+    got = {r["k"]: r for r in chi_square.chi2_independence(df, ["k"], "period", "release", "observed").collect()}
+    assert got[None]["statistic"] == pytest.approx(4.8122864707, abs=1e-9)
+    assert got["t"]["statistic"] == pytest.approx(0.0) and got["t"]["p_value"] == pytest.approx(1.0)
