@@ -22,8 +22,9 @@ def samples(spark, root):
     return groups
 
 
-def test_two_sided_job(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_two_sided_job(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
     groups = samples(spark, root)
     for r in analysis.mann_whitney_two_sided(spark, root).collect():
         x, y = groups.get((r["subreddit"], r["year"], r["month"], r["day"], r["source"]), ([], []))
@@ -36,8 +37,9 @@ def test_two_sided_job(spark, data_dir):
         assert r["p_value"] == pytest.approx(min(1.0, 2 * min(p_less, p_greater)), abs=1e-9)
 
 
-def test_release_impact_combines_the_tests(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_release_impact_combines_the_tests(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
     rows = analysis.release_impact(spark, root).collect()
     u_tests = {(r["subreddit"], r["year"], r["month"], r["day"], r["source"]): r for r in analysis.mann_whitney_monthly(spark, root).collect()}
     chi = analysis.chi2_independence(spark, root).first()
@@ -50,13 +52,14 @@ def test_release_impact_combines_the_tests(spark, data_dir):
         key = (r["subreddit"], r["year"], r["month"], r["day"], r["source"])
         want = u_tests.get(key)
         if want is None:
-            assert r["year"] is None and r["statistic"] is None
+            assert (r["year"] is None or r["month"] is None) and r["statistic"] is None
         else:
             assert r["statistic"] == want["u"] and r["p_value"] == want["p_value"]
 
 
-def test_release_impact_summary(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_release_impact_summary(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
     groups = samples(spark, root)
     p = {(r["subreddit"], r["year"], r["month"], r["day"], r["source"]): r["p_value"] for r in analysis.mann_whitney_monthly(spark, root).collect()}
     for r in analysis.release_impact_summary(spark, root).collect():

@@ -100,8 +100,9 @@ def _samples_by_group(activity_rows):
     return groups
 
 
-def test_monthly_u_tests_match_brute_force(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_monthly_u_tests_match_brute_force(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
     groups = _samples_by_group(analysis.monthly_activity(spark, root).collect())
     results = analysis.mann_whitney_monthly(spark, root).collect()
     assert results

@@ -16,8 +16,9 @@ def series(spark, root):
     return out
 
 
-def test_trend_counterfactual_matches_lstsq(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_trend_counterfactual_matches_lstsq(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
     points = series(spark, root)
     for r in activity.trend_counterfactual(spark, root).collect():
         key = (r["subreddit"], r["year"], r["month"], r["day"], r["source"])
@@ -37,8 +38,9 @@ def test_trend_counterfactual_matches_lstsq(spark, data_dir):
         assert r["excess"] == pytest.approx(observed - (a + b * rel), rel=1e-6, abs=1e-6)
 
 
-def test_interrupted_time_series_matches_lstsq(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_interrupted_time_series_matches_lstsq(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
     points = series(spark, root)
     checked = 0
     for r in activity.interrupted_time_series(spark, root).collect():
@@ -60,8 +62,9 @@ def test_interrupted_time_series_matches_lstsq(spark, data_dir):
     assert checked
 
 
-def test_changepoint_matches_exhaustive_search(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_changepoint_matches_exhaustive_search(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
     counts = {}
     for r in analysis.monthly_rollup(spark, root).collect():
         if r["source"] == "comments":
