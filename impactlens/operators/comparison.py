@@ -64,7 +64,7 @@ def release_comparison(post_rollup: DataFrame, calendar: DataFrame, measure: str
     """The flagship: posts in the release month against the previous month.
 
     ``measure="count"`` counts posts with a non-null comment count (the
-    original study's columns are named "total comments" but count posts);
+    output columns keep the name "total comments", but they count posts);
     ``measure="sum"`` gives the real comment totals.
     """
     compared = compare_release_months(post_rollup, calendar)

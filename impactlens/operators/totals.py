@@ -57,7 +57,7 @@ def previous_month_totals_own(post_rollup: DataFrame, calendar: DataFrame) -> Da
 
 
 def previous_month_totals_pooled(post_rollup: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The pooled 'before' total of the original study.
+    """The pooled 'before' total, the default baseline of the chi-square test.
 
     For release r of community e, every (post of e earlier than r's month,
     calendar row q) pair counts where the post lies in q's previous month, q of
