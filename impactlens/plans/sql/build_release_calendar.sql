@@ -1,7 +1,7 @@
 -- Typed release rows from title metadata documents, with previous months.
 WITH p AS (
   SELECT title_id, subreddit,
-    CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.data.aired.from') END AS aired_from
+    json_extract_string(CASE WHEN json_valid(payload) THEN payload END, '$.data.aired.from') AS aired_from
   FROM title_payloads
 ), d AS (
   SELECT *, CASE WHEN regexp_full_match(split_part(aired_from, 'T', 1), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')

@@ -1,7 +1,9 @@
 -- Top-level keys of archive JSON objects that the source's schema does not declare.
-WITH objs AS (
-  SELECT split_part(path, '/', 1) AS source, json_keys(line) AS keys FROM archive_lines
-  WHERE split_part(path, '/', 1) IN ('submissions', 'comments') AND json_valid(line) AND json_type(line) = 'OBJECT'
+WITH valid AS (
+  SELECT split_part(path, '/', 1) AS source, CASE WHEN json_valid(line) THEN line END AS j FROM archive_lines
+), objs AS (
+  SELECT source, json_keys(j) AS keys FROM valid
+  WHERE source IN ('submissions', 'comments') AND json_type(j) = 'OBJECT'
 ), k AS (SELECT source, unnest(list_distinct(keys)) AS field FROM objs)
 SELECT source, field, count(*) AS lines FROM k
 WHERE NOT CASE WHEN source = 'submissions'
