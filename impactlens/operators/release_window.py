@@ -87,6 +87,29 @@ def release_window_days(
     )
 
 
+def daily_window_samples(
+    posts: DataFrame, replies: DataFrame, calendar: DataFrame, days: int = WINDOW_DAYS
+) -> DataFrame:
+    """Daily counts per release and source: ``days`` days before the release day
+    ('before') and the release day with the ``days - 1`` days after it ('after').
+
+    Days without rows count 0: the window is fixed, so an empty day is an
+    observation, unlike a month missing from a monthly series.
+    """
+    window = release_window_days(posts, replies, calendar, days, days - 1)
+    period = F.when(F.col("offset") < 0, F.lit("before")).otherwise(F.lit("after"))
+    return window.select(
+        *RELEASE_KEYS,
+        period.alias("period"),
+        F.inline(
+            F.array(
+                F.struct(F.lit("submissions").alias("source"), F.col("posts").alias("count")),
+                F.struct(F.lit("comments").alias("source"), F.col("replies").alias("count")),
+            )
+        ),
+    )
+
+
 def top_k(df: DataFrame, keys: list[str], order: list[Column], k: int, bucket_of: Column) -> DataFrame:
     """The first ``k`` rows of each ``keys`` group by ``order``, with their ``rank``.
 

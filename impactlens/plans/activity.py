@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impactlens.operators import approx, authors, graphs, release_window, rollup, trends
+from impactlens.operators import approx, authors, graphs, mann_whitney, release_window, rollup, trends
 from impactlens.operators import calendar as cal
 from impactlens.operators.calendar import RELEASE_KEYS, dated_releases
 from impactlens.operators.keys import with_sources
@@ -111,6 +111,18 @@ def release_week_activity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def daily_window_u_test(spark: SparkSession, root: str) -> DataFrame:
+    """One-sided U test per release and source on daily counts: the 30 days before the
+    release day against the release day and the 29 days after it."""
+    samples = release_window.daily_window_samples(
+        tables.posts(spark, root).select("subreddit", "created_utc"),
+        tables.replies(spark, root).select("subreddit", "created_utc"),
+        inputs.calendar(spark, root),
+    )
+    keys = ["subreddit", "year", "month", "day", "source"]
+    return mann_whitney.mann_whitney(samples, keys, alternative=mann_whitney.LESS)
+
+
 def top_posts_release_month(spark: SparkSession, root: str) -> DataFrame:
     """The ten most commented posts of each release month."""
     return release_window.top_posts_release_month(tables.posts(spark, root), inputs.calendar(spark, root))

@@ -17,7 +17,8 @@ LAZY_JOBS = [
     activity.shared_author_spillover,
     activity.approx_distinct_authors_monthly, activity.monthly_growth_rates, activity.replies_per_post_monthly,
     activity.trend_counterfactual, activity.interrupted_time_series, activity.activity_changepoint,
-    activity.daily_activity_around_release, activity.release_week_activity, activity.top_posts_release_month,
+    activity.daily_activity_around_release, activity.release_week_activity, activity.daily_window_u_test,
+    activity.top_posts_release_month,
     activity.approx_num_comments_quantiles, activity.approx_top_threads, activity.sampled_release_comparison,
     quality.validate_releases, quality.duplicate_versions, quality.late_rows_by_month, quality.orphan_replies,
     quality.reply_count_reconciliation, quality.entity_name_mismatches,
