@@ -63,3 +63,35 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert results[0] == results[1] and results[0]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sides_split_every_dated_row_once(spark, data_dir, folder):
+    from impactlens.sources import tables
+
+    root = f"{data_dir}/{folder}"
+    rows = {}
+    for source, df in (("submissions", tables.posts(spark, root)), ("comments", tables.replies(spark, root))):
+        for r in df.where("subreddit IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL").groupBy("subreddit").count().collect():
+            rows[(source, r["subreddit"])] = r["count"]
+    covered = {}
+    for r in analysis.monthly_activity(spark, root).collect():
+        key = (r["subreddit"], r["release_year"], r["release_month"], r["release_day"], r["source"])
+        covered[key] = covered.get(key, 0) + r["count"]
+    assert covered
+    for (name, _y, _m, _d, source), total in covered.items():
+        assert total == rows[(source, name)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_expected_counts_keep_the_margins(spark, data_dir, folder):
+    cells = analysis.chi2_expected(spark, f"{data_dir}/{folder}").collect()
+    assert cells
+    for side in ("period", "release"):
+        groups = {}
+        for c in cells:
+            key = c["period"] if side == "period" else (c["subreddit"], c["year"], c["month"], c["day"])
+            o, e = groups.get(key, (0, 0.0))
+            groups[key] = (o + c["observed"], e + c["expected"])
+        for o, e in groups.values():
+            assert e == pytest.approx(o, rel=1e-9)
