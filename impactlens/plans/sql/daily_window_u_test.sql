@@ -64,6 +64,6 @@ p AS (
   FROM typed t LEFT JOIN dist d ON d.m = least(t.n1, t.n2) AND d.n = greatest(t.n1, t.n2)
 )
 SELECT subreddit, year, month, day, source, n1, n2,
-  CASE WHEN method IS NOT NULL THEN u END AS u,
+  CAST(CASE WHEN method IS NOT NULL THEN u END AS DOUBLE) AS u,
   CASE WHEN method IS NOT NULL THEN greatest(0.0, least(1.0, p_less)) END AS p_value, method
 FROM p
