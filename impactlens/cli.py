@@ -1,6 +1,7 @@
 """Command line: run one job over a data folder and store its result.
 
     python -m impactlens release_comparison /data/forum /out/release_comparison
+    python -m impactlens --list
 
 The result is written as Parquet (or ``--format json|csv``) to the output
 folder, which must not exist yet unless ``--replace`` is given. The session
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +40,12 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def main(argv: list[str] | None = None) -> None:
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="impactlens", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(jobs))
+    if argv is None:
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        print("\n".join(sorted(jobs)))
+        return
+    parser.add_argument("job", choices=sorted(jobs), metavar="JOB", help="job to run (--list prints them all)")
     parser.add_argument("root", help="folder holding <table>.parquet inputs")
     parser.add_argument("out", help="folder to write the result to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
