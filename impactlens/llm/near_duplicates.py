@@ -28,7 +28,7 @@ from impactlens.llm.components import connected_components
 from impactlens.llm.keys import text_key
 from impactlens.llm.shingles import Shingles, mix, pair_similarities, shared_similarities, word_shingles
 from impactlens.llm.tokens import text_slices
-from impactlens.workspace import run_folder
+from impactlens.workspace import checked_broadcast, run_folder
 
 #: 32 bands of 6 coordinates miss a pair of similarity 0.8 once in 17,000 times.
 BANDS, ROWS = 32, 6
@@ -36,7 +36,8 @@ COORDINATES = BANDS * ROWS
 #: Beyond these estimates from the signatures a pair's exact similarity is not in doubt:
 #: they lie about four standard deviations from the threshold.
 DOUBT = 0.12
-#: Texts in a block of those that are compared all with all.
+#: Buckets of more texts are compared in blocks of about `BLOCK` texts, others pair by pair.
+CROWDED = 32
 BLOCK = 256
 
 
@@ -161,9 +162,9 @@ def _links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, threshold: fl
 
 
 def _texts_of(docs: DataFrame, keys: DataFrame, folder: str) -> DataFrame:
-    """The text of each of the keys: text_key and text. The keys' table is stored, so Spark
-    knows its size and broadcasts it where it is small."""
-    texts = docs.select(text_key("text").alias("text_key"), "text").join(keys, "text_key", "left_semi")
+    """The text of each of the keys: text_key and text. Few keys go to the texts, so that these
+    need not move."""
+    texts = docs.select(text_key("text").alias("text_key"), "text").join(checked_broadcast(keys), "text_key", "left_semi")
     texts.dropDuplicates(["text_key"]).write.parquet(f"{folder}/texts")
     return docs.sparkSession.read.parquet(f"{folder}/texts")
 
@@ -239,7 +240,7 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     largest = largest.where("groups > 1").selectExpr("bucket", "largest.grp largest", "every", "every - largest.n few")
     grouped.join(largest, "bucket").write.parquet(f"{folder}/open")
     still = spark.read.parquet(f"{folder}/open")
-    small = still.where(F.col("every") <= BLOCK)
+    small = still.where(F.col("every") <= CROWDED)
     pairs = (
         small.where("grp != largest").alias("few").join(small.alias("every"), "bucket")
         .where("few.grp != every.grp")
@@ -247,7 +248,7 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .distinct()
     )
     more = _links(pairs, sketches, docs, threshold, f"{folder}/rest")
-    crowded = _links_in_blocks(still.where(F.col("every") > BLOCK), docs, threshold, f"{folder}/crowded")
+    crowded = _links_in_blocks(still.where(F.col("every") > CROWDED), docs, threshold, f"{folder}/crowded")
     groups = connected_components(links.unionByName(more).unionByName(crowded), f"{folder}/classes")
 
     texts = signed.groupBy("text_key").agg(F.min("doc_id").alias("first")).where("text_key is not null")
