@@ -59,11 +59,14 @@ def _simhash(runs: Column) -> Column:
 
 def _similarity(a: str, b: str) -> Column:
     """Weighted Jaccard similarity of two arrays of run hashes; a run weighs as often as it occurs."""
-    common = F.aggregate(
-        F.array_intersect(a, b),
+    shared = F.array_intersect(a, b)
+    counted = F.aggregate(
+        shared,
         F.lit(0),
         lambda total, run: total + F.least(*(F.size(F.filter(side, lambda other: other == run)) for side in (a, b))),
     )
+    repeats = (F.size(F.array_distinct(a)) < F.size(a)) & (F.size(F.array_distinct(b)) < F.size(b))
+    common = F.when(repeats, counted).otherwise(F.size(shared))
     return common / (F.size(a) + F.size(b) - common)
 
 
@@ -140,6 +143,8 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, threshold: floa
         .select("text_key", "words", "start", F.slice("runs", F.col("start") + 1, length).alias("runs"))
         .withColumn("print", _simhash(F.col("runs")))
     )
+    printed.write.parquet(f"{folder}/prints")  # stored, so that the join's blocks don't compute them anew
+    printed = spark.read.parquet(f"{folder}/prints")
     found = _near_items(printed, items).withColumn("similarity", _similarity("runs", "item_runs")).where(F.col("similarity") >= threshold)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "words")).alias("best")
     return (
