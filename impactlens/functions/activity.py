@@ -36,5 +36,9 @@ def activity_month_index() -> Column:
 
 
 def name_key(column: Column) -> Column:
-    """Comparison key of a community name: trimmed and lower-cased."""
-    return F.lower(F.trim(column))
+    """Comparison key of a community name: without white space around it, and case-folded.
+
+    The Greek final sigma folds to the ordinary one, which lower-casing leaves apart.
+    """
+    bare = F.regexp_replace(column, r"(?U)^\s+|\s+\z", "")
+    return F.translate(F.lower(bare), "ς", "σ")

@@ -72,11 +72,15 @@ def epoch_text_seconds(text: Column) -> Column:
     Other text (and numbers beyond 64 bits) gives null.
     """
     return F.when(
-        text.rlike(r"^[0-9]+(\.0)?$"),
+        text.rlike(r"^[0-9]+(\.0)?\z"),
         F.regexp_extract(text, r"^([0-9]+)", 1).try_cast("bigint"),
     )
 
 
 def utc_day(seconds: Column) -> Column:
-    """UTC calendar date of an epoch second, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    """UTC calendar date of an epoch second, independent of the session time zone.
+
+    Null for seconds that lie outside the calendar (after the year 9999).
+    """
+    day = F.floor(seconds / F.lit(86400))
+    return F.date_from_unix_date(F.when(day.between(-719_162, 2_932_896), day).cast("int"))

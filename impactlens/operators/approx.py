@@ -49,14 +49,17 @@ def top_threads(replies: DataFrame, k: int = TOP_THREADS) -> DataFrame:
 
 
 def sampled_release_comparison(
-    posts: DataFrame, calendar: DataFrame, fraction: float = 0.1, seed: int = 42
+    posts: DataFrame, calendar: DataFrame, row_key: list[str], fraction: float = 0.1, seed: int = 42
 ) -> DataFrame:
     """The flagship comparison estimated from a Bernoulli sample of posts.
 
-    Every post row is kept independently with probability ``fraction``; each
-    count on the kept rows is divided by ``fraction``.
+    Every post row is kept with probability ``fraction``; each count on the kept
+    rows is divided by ``fraction``. A hash of the seed and ``row_key``, columns
+    that tell rows apart, decides, so the sample does not depend on how the
+    input is split into tasks.
     """
-    sample = posts.sample(withReplacement=False, fraction=fraction, seed=seed)
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *row_key), F.lit(1_000_000))
+    sample = posts.where(drawn < round(fraction * 1_000_000))
     compared = compare_release_months(source_rollup(sample, SOURCE_POSTS, "num_comments"), calendar)
     return compared.select(
         "subreddit",

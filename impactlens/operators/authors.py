@@ -16,7 +16,7 @@ from impactlens.operators.calendar import RELEASE_KEYS, dated_releases
 from impactlens.operators.keys import join_on_keys
 
 # Target relative standard deviation of the approximate distinct counts.
-APPROX_RSD = 0.01
+APPROX_LG_K = 14
 
 
 def _authored(df: DataFrame) -> DataFrame:
@@ -105,12 +105,15 @@ def release_author_retention(activity: DataFrame, calendar: DataFrame, months_af
     )
 
 
-def approx_distinct_authors_monthly(activity: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct authors per source, community and month."""
+def approx_distinct_authors_monthly(activity: DataFrame, lg_k: int = APPROX_LG_K) -> DataFrame:
+    """HyperLogLog estimate of distinct authors per source, community and month.
+
+    The sketch is exact for small groups and holds up to 2^``lg_k`` slots for large ones.
+    """
     return (
         _authored(activity)
         .groupBy("source", "subreddit", "year", "month")
-        .agg(F.approx_count_distinct("author", rsd).cast("bigint").alias("authors"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("author", lg_k)).cast("bigint").alias("authors"))
     )
 
 

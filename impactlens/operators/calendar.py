@@ -15,6 +15,7 @@ from impactlens.functions.dates import (
     iso_date,
     previous_month_columns,
 )
+from impactlens.sources.archive import is_json_object
 
 RELEASE_KEYS = ["subreddit", "year", "month", "day"]
 # The calendar's date columns under the names used when joined to activity.
@@ -58,7 +59,7 @@ def calendar_from_payloads(payloads: DataFrame, cutoff_day: int = DEFAULT_CUTOFF
     parts are taken from the text before the first ``T`` and are null unless
     they form a real calendar date.
     """
-    doc = F.from_json("payload", _PAYLOAD_SCHEMA)
+    doc = F.when(is_json_object(F.col("payload")), F.from_json("payload", _PAYLOAD_SCHEMA))
     aired = doc.getField("data").getField("aired").getField("from")
     parsed = payloads.select("title_id", "subreddit", aired.alias("aired_from"))
     year, month, day = date_parts(iso_date(F.col("aired_from")))

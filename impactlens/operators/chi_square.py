@@ -4,8 +4,8 @@ The table is given as rows (keys..., row, column, observed); absent cells
 count as 0. Margins come from grouped sums joined back to the present cells,
 and the statistic never needs the absent cells spelled out:
 
-- without correction, sum (O - E)^2 / E = sum O^2 / E - N, and absent cells
-  have O = 0;
+- without correction, an absent cell has O = 0 and adds its E, and all absent
+  cells together what the present ones' E leave of N;
 - with Yates' correction (one degree of freedom, a 2 x 2 table) every cell
   has the same |O - E|, and sum 1 / E = N * (sum 1 / R) * (sum 1 / C) over
   the row totals R and column totals C.
@@ -66,7 +66,10 @@ def chi2_independence(df: DataFrame, keys: list[str], row: str, col: str, observ
     """
     cells, group = _cells(df, keys, row, col, observed)
     aggs = [
-        F.sum(F.try_divide(F.col("o") * F.col("o"), F.col("expected"))).alias("_o2e"),
+        F.sum(F.try_divide((F.col("o") - F.col("expected")) ** 2, F.col("expected"))).alias("_present"),
+        F.sum("expected").alias("_expected"),
+        F.count(F.lit(1)).alias("_cells"),
+        F.max(F.col("n_rows") * F.col("n_cols")).alias("_grid"),
         F.max(F.abs(F.col("o") - F.col("expected"))).alias("_diff"),
         F.max("grand_total").alias("_n"),
         F.max("inv_rows").alias("_inv_rows"),
@@ -76,7 +79,8 @@ def chi2_independence(df: DataFrame, keys: list[str], row: str, col: str, observ
     ]
     summary = cells.groupBy(*keys).agg(*aggs) if keys else cells.agg(*aggs)
     n = F.col("_n")
-    pearson = F.greatest(F.col("_o2e") - n, F.lit(0.0))
+    absent = F.when(F.col("_cells") < F.col("_grid"), F.greatest(n - F.col("_expected"), F.lit(0.0))).otherwise(0.0)
+    pearson = F.col("_present") + absent
     corrected = F.greatest(F.col("_diff") - 0.5, F.lit(0.0))
     yates = corrected * corrected * n * F.col("_inv_rows") * F.col("_inv_cols")
     raw = F.when(F.col("dof") == 1, yates).otherwise(pearson)

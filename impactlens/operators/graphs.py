@@ -58,16 +58,19 @@ def thread_depth(replies: DataFrame, work: str) -> DataFrame:
     current = latest_versions(replies.select(*cols), ["retrieved_on"]).select("id", "link_id", "parent_id")
     current = cut_lineage(current)
     ids = current.select(F.col("id").alias("known"))
-    parent_reply = _ref("parent_id", "t1_")
-    to_post = F.col("parent_id").startswith("t3_")
-    start = current.join(ids, parent_reply == F.col("known"), "left").select(
-        "id",
-        F.when(to_post, F.lit(None)).otherwise(F.col("known")).alias("ptr"),
-        F.lit(1).alias("dist"),
-        F.when(to_post, F.lit(DONE))
-        .when(F.col("known").isNotNull(), F.lit(PENDING))
-        .otherwise(F.lit(BROKEN))
-        .alias("state"),
+    # Replies to a post are done; only the others look up their parent.
+    to_post = F.coalesce(F.col("parent_id").startswith("t3_"), F.lit(False))
+    done = current.where(to_post).select(
+        "id", F.lit(None).cast("string").alias("ptr"), F.lit(1).alias("dist"), F.lit(DONE).alias("state")
+    )
+    below = current.where(~to_post).join(ids, _ref("parent_id", "t1_") == F.col("known"), "left")
+    start = done.unionByName(
+        below.select(
+            "id",
+            F.col("known").alias("ptr"),
+            F.lit(1).alias("dist"),
+            F.when(F.col("known").isNotNull(), F.lit(PENDING)).otherwise(F.lit(BROKEN)).alias("state"),
+        )
     )
     resolved = f"{work}/resolved"
     state = cut_lineage(start)

@@ -18,17 +18,20 @@ LATE_SECONDS = 2_592_000
 
 
 def _valid_created() -> Column:
-    return F.col("created_utc").isNotNull() & F.col("created_utc").rlike(r"^[0-9]+(\.0)?$")
+    return F.col("created_utc").isNotNull() & F.col("created_utc").rlike(r"^[0-9]+(\.0)?\z")
 
 
 def _month_mismatch() -> Column:
-    """created_utc is valid and its UTC month differs from the row's (year, month)."""
+    """created_utc is valid and its UTC month differs from the row's (year, month).
+
+    A valid time outside the calendar differs from any month.
+    """
     day = utc_day(created_seconds())
     return (
         _valid_created()
         & F.col("year").isNotNull()
         & F.col("month").isNotNull()
-        & ((F.year(day) != F.col("year")) | (F.month(day) != F.col("month")))
+        & F.coalesce((F.year(day) != F.col("year")) | (F.month(day) != F.col("month")), F.lit(True))
     )
 
 
@@ -166,33 +169,18 @@ def late_rows_by_month(df: DataFrame, source: str) -> DataFrame:
 def orphan_replies(replies: DataFrame, posts: DataFrame) -> DataFrame:
     """Distinct (id, link_id, parent_id) of replies whose post or parent is missing."""
     combos = replies.where(F.col("id").isNotNull()).select("id", "link_id", "parent_id").distinct()
-    post_ids = posts.where(F.col("id").isNotNull()).select(F.col("id").alias("post_id")).distinct()
-    reply_ids = replies.where(F.col("id").isNotNull()).select(F.col("id").alias("reply_id")).distinct()
-
-    def ref(column: str, prefix: str) -> Column:
-        return F.when(F.col(column).startswith(prefix), F.substring(F.col(column), 4, 1 << 30))
-
-    with_refs = combos.withColumns(
-        {
-            "link_post": ref("link_id", "t3_"),
-            "parent_post": ref("parent_id", "t3_"),
-            "parent_reply": ref("parent_id", "t1_"),
-        }
-    )
-    known_link = post_ids.select(F.col("post_id").alias("k_link"))
-    known_parent_post = post_ids.select(F.col("post_id").alias("k_ppost"))
-    known_parent_reply = reply_ids.select(F.col("reply_id").alias("k_preply"))
-    joined = (
-        with_refs.join(known_link, with_refs.link_post == known_link.k_link, "left")
-        .join(known_parent_post, F.col("parent_post") == known_parent_post.k_ppost, "left")
-        .join(known_parent_reply, F.col("parent_reply") == known_parent_reply.k_preply, "left")
-    )
-    missing_post = F.col("link_post").isNull() | F.col("k_link").isNull()
-    missing_parent = (
-        F.col("parent_id").isNull()
-        | (F.col("parent_reply").isNotNull() & F.col("k_preply").isNull())
-        | (F.col("parent_post").isNotNull() & F.col("k_ppost").isNull())
+    # References are looked up whole, prefix included, so those of either kind spread over all tasks.
+    known = (
+        posts.select(F.concat(F.lit("t3_"), "id").alias("known"))
+        .unionByName(replies.select(F.concat(F.lit("t1_"), "id").alias("known")))
+        .where("known is not null")
+        .distinct()
+    )
+    joined = combos.join(known.toDF("known_link"), F.col("link_id") == F.col("known_link"), "left").join(
+        known.toDF("known_parent"), F.col("parent_id") == F.col("known_parent"), "left"
     )
+    missing_post = F.col("known_link").isNull() | ~F.col("link_id").startswith("t3_")
+    missing_parent = F.col("parent_id").isNull() | (F.col("known_parent").isNull() & F.col("parent_id").rlike("^t[13]_"))
     flagged = joined.select(
         "id", "link_id", "parent_id", missing_post.alias("missing_post"), missing_parent.alias("missing_parent")
     )

@@ -142,31 +142,31 @@ def activity_changepoint(rollup: DataFrame) -> DataFrame:
     order = Window.partitionBy("subreddit").orderBy("idx")
     upto = order.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("subreddit")
+    # Counts are whole numbers, so exact decimals find the best split however large they are.
+    y = F.col("y").cast("decimal(18,0)")
     pos = dense.withColumns(
         {
             "n1": F.count("y").over(upto),
-            "s1": F.coalesce(F.sum("y").over(upto), F.lit(0.0)),
-            "q1": F.coalesce(F.sum(F.col("y") * F.col("y")).over(upto), F.lit(0.0)),
+            "s1": F.coalesce(F.sum(y).over(upto), F.lit(0).cast("decimal(18,0)")),
             "n": F.count("y").over(whole),
-            "s": F.sum("y").over(whole),
-            "q": F.sum(F.col("y") * F.col("y")).over(whole),
+            "s": F.sum(y).over(whole),
+            "q": F.sum(y * y).over(whole),
         }
     )
-    n2 = F.col("n") - F.col("n1")
-    s2 = F.col("s") - F.col("s1")
-    q2 = F.col("q") - F.col("q1")
-    sse1 = F.col("q1") - F.col("s1") * F.col("s1") / F.col("n1")
-    sse2 = q2 - s2 * s2 / n2
-    splits = pos.where(
-        (F.col("n") >= MIN_SERIES) & (F.col("n1") >= MIN_SEGMENT) & (n2 >= MIN_SEGMENT)
-    ).select(
+    n, n1, n2 = (c.cast("decimal(10,0)") for c in (F.col("n"), F.col("n1"), F.col("n") - F.col("n1")))
+    apart = (n * F.col("s1") - n1 * F.col("s")).cast("decimal(19,0)")
+    pos = pos.where((F.col("n") >= MIN_SERIES) & (F.col("n1") >= MIN_SEGMENT) & (F.col("n") - F.col("n1") >= MIN_SEGMENT))
+    # A split explains gain / n of the squared deviations from the overall mean.
+    gain = apart * apart / (n1 * n2)
+    splits = pos.select(
         "subreddit",
         "idx",
-        (F.col("s1") / F.col("n1")).alias("mean_before"),
-        (s2 / n2).alias("mean_after"),
-        F.greatest(sse1 + sse2, F.lit(0.0)).alias("sse"),
+        (F.col("s1") / n1).cast("double").alias("mean_before"),
+        ((F.col("s") - F.col("s1")) / n2).cast("double").alias("mean_after"),
+        gain.alias("gain"),
+        ((n * F.col("q") - F.col("s") * F.col("s") - gain) / n).cast("double").alias("sse"),
     )
-    best = Window.partitionBy("subreddit").orderBy(F.round("sse", 6), "idx")
+    best = Window.partitionBy("subreddit").orderBy(F.desc("gain"), "idx")
     chosen = splits.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
     year = F.floor((F.col("idx") - 1) / 12).cast("int")
     month = (F.col("idx") - year * 12).cast("int")

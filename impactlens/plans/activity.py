@@ -140,7 +140,8 @@ def approx_top_threads(spark: SparkSession, root: str) -> DataFrame:
 
 def sampled_release_comparison(spark: SparkSession, root: str) -> DataFrame:
     """The flagship comparison estimated from a 10% sample of posts."""
-    return approx.sampled_release_comparison(tables.posts(spark, root), inputs.calendar(spark, root))
+    place = ["_metadata.file_name", "_metadata.row_index"]
+    return approx.sampled_release_comparison(tables.posts(spark, root), inputs.calendar(spark, root), place)
 
 
 def comment_thread_depth(spark: SparkSession, root: str) -> DataFrame:
