@@ -22,7 +22,20 @@ import pyarrow.compute as pc
 import regex
 
 #: Words kept by one encoder; at this many it starts anew. Bounds a worker's memory.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+
+
+class _Codes(dict):
+    """Numbers words in the order in which they are first asked for, and lists new ones."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        code = self[word] = len(self)
+        return code
 
 
 class WordEncoder:
@@ -43,11 +56,16 @@ class WordEncoder:
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.vocabulary_size = len(self.ends_word)
         self.special = [token["content"] for token in layout["added_tokens"]]
+        # New words come normalised and cut already, which leaves only their encoding.
+        steps = layout["pre_tokenizer"].get("pretokenizers", [])
+        steps = [{"type": "WhitespaceSplit"}, *(step for step in steps if step["type"] != "Split")]
+        plain = layout | {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": steps}}
+        self.word_tokenizer = Tokenizer.from_str(json.dumps(plain))
         self.cached_words = cached_words
         self._forget()
 
     def _forget(self) -> None:
-        self.codes: dict[str, int] = {}
+        self.codes = _Codes()
         self.ids = np.zeros(0, dtype=np.uint32)
         self.starts = np.zeros(1, dtype=np.int64)
 
@@ -57,20 +75,18 @@ class WordEncoder:
             return text.lower()
         return self.tokenizer.normalizer.normalize_str(text)
 
-    def _learn(self, words: list[str]) -> None:
-        """Adds ids of words that have none yet."""
-        new = [word for word in dict.fromkeys(words) if word not in self.codes]
+    def _learn(self) -> None:
+        """Adds the ids of words that have a number but no ids yet."""
+        new, self.codes.new = self.codes.new, []
         if not new:
             return
         lines = [" ".join(new[i : i + 2000]) for i in range(0, len(new), 2000)]
         ids = np.concatenate(
-            [np.asarray(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+            [np.asarray(e.ids, dtype=np.uint32) for e in self.word_tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
         )
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) != len(new):
             raise ValueError("the tokenizer does not end each word with a word-end piece")
-        for word in new:
-            self.codes[word] = len(self.codes)
         self.starts = np.concatenate([self.starts, ends + len(self.ids)])
         self.ids = np.concatenate([self.ids, ids])
 
@@ -91,8 +107,8 @@ class WordEncoder:
             found = self.pattern.findall(self._normal(text))
             counts[i] = len(found)
             words += found
-        self._learn(words)
         codes = np.fromiter(map(self.codes.__getitem__, words), dtype=np.int64, count=len(words))
+        self._learn()
         lengths = np.diff(self.starts)[codes]
         bounds = np.concatenate([[0], np.cumsum(lengths)])
         shift = np.repeat(self.starts[codes] - bounds[:-1], lengths)
