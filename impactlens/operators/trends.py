@@ -156,15 +156,17 @@ def activity_changepoint(rollup: DataFrame) -> DataFrame:
     n, n1, n2 = (c.cast("decimal(10,0)") for c in (F.col("n"), F.col("n1"), F.col("n") - F.col("n1")))
     apart = (n * F.col("s1") - n1 * F.col("s")).cast("decimal(19,0)")
     pos = pos.where((F.col("n") >= MIN_SERIES) & (F.col("n1") >= MIN_SEGMENT) & (F.col("n") - F.col("n1") >= MIN_SEGMENT))
-    # A split explains gain / n of the squared deviations from the overall mean.
+    # A split explains gain / n of the squared deviations from the overall mean. Numerators stay
+    # whole, and only results become floating-point numbers.
     gain = apart * apart / (n1 * n2)
+    left = (n * F.col("q") - F.col("s") * F.col("s")) * (n1 * n2) - apart * apart
     splits = pos.select(
         "subreddit",
         "idx",
-        (F.col("s1") / n1).cast("double").alias("mean_before"),
-        ((F.col("s") - F.col("s1")) / n2).cast("double").alias("mean_after"),
+        (F.col("s1").cast("double") / F.col("n1")).alias("mean_before"),
+        ((F.col("s") - F.col("s1")).cast("double") / (F.col("n") - F.col("n1"))).alias("mean_after"),
         gain.alias("gain"),
-        ((n * F.col("q") - F.col("s") * F.col("s") - gain) / n).cast("double").alias("sse"),
+        (left.cast("double") / (n * n1 * n2).cast("double")).alias("sse"),
     )
     best = Window.partitionBy("subreddit").orderBy(F.desc("gain"), "idx")
     chosen = splits.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
