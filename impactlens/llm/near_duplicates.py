@@ -215,8 +215,9 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     signed = spark.read.parquet(f"{folder}/signatures")
     sketches = signed.where(F.size("bands") > 0).groupBy("text_key").agg(F.first("sketch").alias("sketch"))
 
-    # Buckets of different texts; copies count once.
-    banded = signed.select("text_key", F.explode("bands").alias("bucket")).distinct()
+    # Buckets of different texts; copies count once, and go before the bands are spread out.
+    distinct = signed.where(F.size("bands") > 0).groupBy("text_key").agg(F.first("bands").alias("bands"))
+    banded = distinct.select("text_key", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
     banded.join(shared, "bucket").write.parquet(f"{folder}/shared")
     # The text that copies derive from meets more of them than they meet of each other, so the
