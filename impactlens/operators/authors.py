@@ -127,8 +127,8 @@ def shared_author_spillover(activity: DataFrame, calendar: DataFrame, months_bef
     (posts and replies) in the release month and in the month before.
 
     Activity is first reduced to distinct (community, author, month). The
-    audience side is bounded by the calendar, so the join on author grows
-    with each audience member's other communities, not with raw rows.
+    audience side is bounded by the calendar and meets the other side by author
+    and month, so an author who is active everywhere is spread over months.
     """
     releases = dated_releases(calendar).select(*RELEASE_KEYS)
     rel_index = month_index(F.col("year"), F.col("month"))
@@ -142,17 +142,14 @@ def shared_author_spillover(activity: DataFrame, calendar: DataFrame, months_bef
         .where(F.col("a_index").between(rel_index - months_before, rel_index - 1))
         .select(*RELEASE_KEYS, "author")
         .distinct()
+        .withColumn("w_index", F.explode(F.sequence(rel_index - months_before, rel_index - 1)))
     )
     elsewhere = monthly.select(
         F.col("subreddit").alias("neighbour"), F.col("author").alias("n_author"), F.col("a_index").alias("n_index")
     )
-    rel_idx = month_index(audience.year, audience.month)
     shared = (
-        audience.join(elsewhere, audience.author == elsewhere.n_author)
-        .where(
-            (F.col("neighbour") != F.col("subreddit"))
-            & F.col("n_index").between(rel_idx - months_before, rel_idx - 1)
-        )
+        audience.join(elsewhere, (F.col("author") == F.col("n_author")) & (F.col("w_index") == F.col("n_index")))
+        .where(F.col("neighbour") != F.col("subreddit"))
         .groupBy(*RELEASE_KEYS, "neighbour")
         .agg(F.countDistinct("author").alias("shared_authors"))
     )

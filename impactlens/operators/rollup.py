@@ -9,6 +9,8 @@ all rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +28,11 @@ def _placed(df: DataFrame) -> DataFrame:
     )
 
 
-def source_rollup(activity: DataFrame, source: str, measure: str | None = None) -> DataFrame:
+def source_rollup(activity: DataFrame, source: str, measure: str | None = None, within: Sequence[str] = ()) -> DataFrame:
     """Rows per (subreddit, year, month) of one source, plus an optional measure.
 
+    Columns named in ``within`` are further group keys and are returned first.
+
     ``n_measured`` counts rows whose measure is non-null and ``measure_sum``
     sums it (null when nothing is measured); without a measure both are null.
     """
@@ -46,9 +50,9 @@ def source_rollup(activity: DataFrame, source: str, measure: str | None = None)
         ]
     return (
         _placed(activity)
-        .groupBy(*GROUP)
+        .groupBy(*within, *GROUP)
         .agg(*aggs)
-        .select(F.lit(source).alias("source"), *GROUP, "n_rows", "n_measured", "measure_sum")
+        .select(*within, F.lit(source).alias("source"), *GROUP, "n_rows", "n_measured", "measure_sum")
     )
 
 

@@ -18,7 +18,7 @@ from impactlens.operators.filters import months_predicate, years_predicate
 from impactlens.sources import tables
 from impactlens.sources.schemas import POST_SCHEMA, REPLY_SCHEMA
 from impactlens.sources.sinks import write_json_gzip
-from impactlens.workspace import checked_broadcast, run_folder
+from impactlens.workspace import checked_broadcast, run_folder, state_folder
 
 DEFAULT_YEARS = (2016,)
 DEFAULT_FROM_YEAR = 2019
@@ -120,7 +120,7 @@ def extract_incremental(
 
 def extract_subset_incremental(spark: SparkSession, root: str) -> DataFrame:
     """The incremental extract over the stored activity tables; return the kept rows."""
-    base = run_folder(spark, "extract_subset_incremental")
+    base = state_folder(spark, "extract_subset_incremental", root)
     extract_incremental(
         spark,
         {s: tables.table_path(root, s) for s in SOURCE_SCHEMAS},

@@ -3,18 +3,18 @@ monthly rollup refreshed incrementally as activity batches arrive."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from impactlens.operators.latest import POST_ORDER, REPLY_ORDER, latest_versions
+from impactlens.operators.latest import POST_ORDER, REPLY_ORDER
 from impactlens.operators.rollup import SOURCE_POSTS, SOURCE_REPLIES, source_rollup
 from impactlens.sources import tables
+from impactlens.sources.schemas import struct_of
 from impactlens.sources.sinks import write_partitioned
-from impactlens.sources.store import NEW, merge_keyed, read_keyed, read_or_empty
-from impactlens.workspace import cut_lineage, run_folder
-
-ROLLUP_COLUMNS = ["source", "subreddit", "year", "month", "n_rows", "n_measured", "measure_sum"]
+from impactlens.sources.store import append_changes, read_latest, read_or_empty
+from impactlens.workspace import run_folder
 
 
 def convert_partitioned(posts: DataFrame, replies: DataFrame, out: str) -> None:
@@ -37,124 +37,73 @@ def convert_archive_partitioned(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def latest_rule(order: list[str]):
-    """A merge rule keeping the latest version of each id among current and new rows."""
-    def rule(rows: DataFrame, group: list[str]) -> DataFrame:
-        return latest_versions(rows.drop(NEW), order, group=group)
-
-    return rule
-
-
-def upsert_latest(spark: SparkSession, target: str, batch: DataFrame, order: list[str]) -> None:
-    """Merge a batch of recrawled records into the current-state table at ``target``."""
-    merge_keyed(spark, target, batch, ["id"], latest_rule(order))
+def upsert_latest(target: str, batch: DataFrame) -> None:
+    """Add a batch of recrawled records to the current-state table at ``target``."""
+    append_changes(batch.where(F.col("id").isNotNull()), target)
 
 
 def dedupe_submissions_latest(spark: SparkSession, root: str) -> DataFrame:
     """The current-state post table: the latest crawl of each post id."""
     target = run_folder(spark, "dedupe_submissions_latest")
     posts = tables.posts(spark, root)
-    upsert_latest(spark, target, posts, POST_ORDER)
-    return read_keyed(spark, target, posts.schema)
+    upsert_latest(target, posts)
+    return read_latest(spark, target, posts.schema, POST_ORDER)
 
 
 def dedupe_comments_latest(spark: SparkSession, root: str) -> DataFrame:
     """The current-state reply table: the latest crawl of each reply id."""
     target = run_folder(spark, "dedupe_comments_latest")
     replies = tables.replies(spark, root)
-    upsert_latest(spark, target, replies, REPLY_ORDER)
-    return read_keyed(spark, target, replies.schema)
-
-
-_LEDGER = StructType([StructField("batch_id", StringType())])
-_RAW = StructType(
-    [
-        StructField("source", StringType()),
-        StructField("subreddit", StringType()),
-        StructField("year", LongType()),
-        StructField("month", LongType()),
-        StructField("num_comments", LongType()),
-    ]
-)
+    upsert_latest(target, replies)
+    return read_latest(spark, target, replies.schema, REPLY_ORDER)
+
+
+_LEDGER = struct_of([("batch_id", "string"), ("attempt", "string")])
 
 
 def applied_batches(spark: SparkSession, store: str) -> DataFrame:
+    """The batches whose counts are complete, and the attempt that wrote each."""
     return read_or_empty(spark, f"{store}/ledger", _LEDGER)
 
 
-def apply_rollup_batch(
-    spark: SparkSession, store: str, batch_id: str, posts: DataFrame, replies: DataFrame
-) -> None:
-    """Fold one batch of activity into the rollup kept under ``store``.
+def apply_rollup_batches(spark: SparkSession, store: str, posts: DataFrame, replies: DataFrame) -> None:
+    """Add the monthly counts of new batches to the rollup kept under ``store``.
 
-    The batch's narrow rows are written to their own folder (a rerun replaces
-    it), the months they touch are recomputed from all stored batches, and
-    only those rollup partitions are overwritten; the ledger entry comes last.
-    A stop at any step is repaired by running the same batch again.
+    A row's ``batch_id`` names its batch; batches applied before are left out.
+    Only counts are stored, and nothing stored is read again but the ledger. Its
+    entries come last, and readers ignore counts without one, so after a stop
+    at any step the same batches can be applied again. One writer at a time.
     """
-    if applied_batches(spark, store).where(F.col("batch_id") == batch_id).limit(1).count():
-        return
-    narrow = posts.select(
-        F.lit(SOURCE_POSTS).alias("source"), "subreddit", "year", "month", "num_comments"
-    ).unionByName(
-        replies.select(
-            F.lit(SOURCE_REPLIES).alias("source"), "subreddit", "year", "month",
-            F.lit(None).cast("bigint").alias("num_comments"),
-        )
-    ).where(F.col("subreddit").isNotNull() & F.col("year").isNotNull() & F.col("month").isNotNull())
-    (
-        narrow.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", "source", "year", "month")
-        .parquet(f"{store}/activity")
-    )
-    stored = spark.read.parquet(f"{store}/activity")
-    touched = narrow.select("source", "year", "month").distinct()
-    rows = stored.join(F.broadcast(touched), ["source", "year", "month"], "left_semi")
-    fresh = source_rollup(rows.where(F.col("source") == SOURCE_POSTS), SOURCE_POSTS, "num_comments").unionByName(
-        source_rollup(rows.where(F.col("source") == SOURCE_REPLIES), SOURCE_REPLIES)
-    )
-    staged = cut_lineage(fresh.select(*ROLLUP_COLUMNS))
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source", "year", "month")
-        .parquet(f"{store}/rollup")
-    )
-    spark.createDataFrame([(batch_id,)], _LEDGER).write.mode("overwrite").parquet(
-        f"{store}/ledger/batch={batch_id}"
+    attempt = uuid.uuid4().hex
+    counts = source_rollup(posts, SOURCE_POSTS, "num_comments", ["batch_id"]).unionByName(
+        source_rollup(replies, SOURCE_REPLIES, within=["batch_id"])
     )
+    fresh = counts.join(applied_batches(spark, store).select("batch_id"), "batch_id", "left_anti")
+    append_changes(fresh.withColumn("attempt", F.lit(attempt)), f"{store}/counts")
+    written = spark.read.parquet(f"{store}/counts").where(F.col("attempt") == attempt)
+    append_changes(written.select("batch_id", "attempt").distinct(), f"{store}/ledger")
 
 
 def read_rollup(spark: SparkSession, store: str) -> DataFrame:
-    stored = spark.read.parquet(f"{store}/rollup")
-    return stored.select(
-        "source", "subreddit", F.col("year").cast("int"), F.col("month").cast("int"),
-        "n_rows", "n_measured", "measure_sum",
+    """The monthly rollup of all applied batches."""
+    counts = spark.read.parquet(f"{store}/counts")
+    return (
+        counts.join(applied_batches(spark, store), ["batch_id", "attempt"], "left_semi")
+        .groupBy("source", "subreddit", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
+        .agg(*[F.sum(c).alias(c) for c in ("n_rows", "n_measured", "measure_sum")])
     )
 
 
 def arrival_batches(df: DataFrame) -> DataFrame:
     """The crawl year of each row (from retrieved_on) names its arrival batch."""
     return df.withColumn(
-        "_batch", F.coalesce(F.year(F.timestamp_seconds("retrieved_on")).cast("string"), F.lit("unknown"))
+        "batch_id", F.coalesce(F.year(F.timestamp_seconds("retrieved_on")).cast("string"), F.lit("unknown"))
     )
 
 
 def refresh_monthly_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Apply both tables' rows crawl year by crawl year to an incremental rollup."""
+    """The monthly rollup added up from the counts of each crawl year's rows."""
     store = run_folder(spark, "refresh_monthly_rollup")
-    posts = arrival_batches(tables.posts(spark, root))
-    replies = arrival_batches(tables.replies(spark, root))
-    ids = posts.select("_batch").unionByName(replies.select("_batch")).distinct().orderBy("_batch")
-    for row in ids.collect():
-        batch = row["_batch"]
-        apply_rollup_batch(
-            spark,
-            store,
-            batch,
-            posts.where(F.col("_batch") == batch).drop("_batch"),
-            replies.where(F.col("_batch") == batch).drop("_batch"),
-        )
+    posts, replies = tables.posts(spark, root), tables.replies(spark, root)
+    apply_rollup_batches(spark, store, arrival_batches(posts), arrival_batches(replies))
     return read_rollup(spark, store)

@@ -1,116 +1,48 @@
-"""Keyed tables kept current by merges that rewrite only what changed.
+"""Keyed tables kept current by appending changes.
 
-A keyed table is a Parquet folder partitioned by a hash bucket of its key.
-A merge reads the buckets that the update touches, combines their rows with
-the update by a caller-given rule, materialises the result in the shared
-checkpoint folder (which cuts the lineage back to the files about to be
-replaced) and overwrites just those buckets with dynamic partition overwrite.
-With an idempotent rule (latest version wins, update replaces) a merge can be
-rerun after a failure at any point and leaves the same table.
+A batch of changes adds its own files and rewrites none, so it costs what the
+batch costs, however large the table has grown. Readers pick the current row of
+each key. A batch that is appended again after a failure holds the same rows
+and so leaves the same current rows. To compact a table, write its current rows
+to a new folder and go on with that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from impactlens.workspace import cut_lineage
+from impactlens.operators.latest import latest_versions
 
-BUCKET = "bucket"
-# A table's bucket count is fixed when it is first written (a key never moves)
-# and recorded in ``<table>/_layout``, a folder Spark's readers skip. Each
-# touched bucket is rewritten by one task as one file, so a new table takes
-# ``spark.sql.shuffle.partitions`` buckets unless told otherwise.
-LAYOUT = "_layout"
+#: The number of the micro-batch that wrote a row, where later batches replace earlier rows.
+EPOCH = "_epoch"
 _MISSING = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
-# A merge rule receives the touched buckets' rows and the update's rows in one
-# frame, already partitioned by bucket, with a boolean ``NEW`` column marking
-# update rows, plus the group columns (the keys and the bucket). It returns the
-# new rows of those buckets, grouping by the group columns only, so Spark
-# keeps the bucket partitioning and shuffles the rows once.
-MergeRule = Callable[[DataFrame, list[str]], DataFrame]
-NEW = "_new"
-
-
-def bucket_of(keys: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(buckets)).cast("int")
-
 
-def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """The Parquet table at ``path`` with the columns of ``schema``; None if never written."""
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path`` with the columns of ``schema``; empty if never written."""
     try:
         return spark.read.parquet(path).select(*[F.col(f"`{f.name}`") for f in schema.fields])
     except AnalysisException as err:
         if err.getCondition() in _MISSING:
-            return None
+            return spark.createDataFrame([], schema)
         raise
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet table at ``path`` with the columns of ``schema``; empty if never written."""
-    stored = read_if_present(spark, path, schema)
-    return stored if stored is not None else spark.createDataFrame([], schema)
-
-
-def read_keyed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of a keyed table without its bucket column."""
-    return read_or_empty(spark, path, schema)
-
-
-def table_buckets(spark: SparkSession, path: str, requested: int | None = None) -> int:
-    """The bucket count of the keyed table at ``path``, recording it for a new table."""
-    layout = read_if_present(spark, f"{path}/{LAYOUT}", StructType([StructField("buckets", IntegerType())]))
-    if layout is not None:
-        return layout.first()["buckets"]
-    buckets = requested or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(f"{path}/{LAYOUT}")
-    return buckets
-
-
-def merge_keyed(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    keys: list[str],
-    rule: MergeRule,
-    buckets: int | None = None,
-) -> None:
-    """Merge ``updates`` into the keyed table at ``path`` with ``rule``.
-
-    ``buckets`` only applies when the table is created; an existing table keeps its own.
-    """
-    schema = updates.schema
-    buckets = table_buckets(spark, path, buckets)
-    new = updates.withColumns({BUCKET: bucket_of(keys, buckets), NEW: F.lit(True)})
-    stored = read_if_present(spark, path, StructType(schema.fields + [StructField(BUCKET, IntegerType())]))
-    if stored is None:
-        rows = new
-    else:
-        touched = new.select(BUCKET).distinct()
-        old = stored.join(F.broadcast(touched), BUCKET, "left_semi").withColumn(NEW, F.lit(False))
-        rows = old.unionByName(new)
-    merged = rule(rows.repartition(BUCKET), [*keys, BUCKET]).select(*[F.col(f"`{f.name}`") for f in schema.fields], BUCKET)
-    # Reading and replacing the same buckets needs the lineage cut first.
-    staged = merged if stored is None else cut_lineage(merged)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+def append_changes(changes: DataFrame, path: str, epoch: int | None = None) -> None:
+    """Add changed rows to the keyed table at ``path``, marked with their micro-batch if given."""
+    marked = changes if epoch is None else changes.withColumn(EPOCH, F.lit(epoch).cast("bigint"))
+    marked.write.mode("append").parquet(path)
 
 
-def replace_rule() -> MergeRule:
-    """Rows of the update (one per key) replace current rows with the same key."""
+def read_latest(spark: SparkSession, path: str, schema: StructType, order: list[str]) -> DataFrame:
+    """The version of each ``id`` that is greatest by ``order``."""
+    return latest_versions(read_or_empty(spark, path, schema), order)
 
-    def rule(rows: DataFrame, group: list[str]) -> DataFrame:
-        updates = rows.where(F.col(NEW))
-        kept = rows.where(~F.col(NEW)).join(updates.select(*group), group, "left_anti")
-        return kept.unionByName(updates)
 
-    return rule
+def read_replaced(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The row of each key from the last micro-batch that wrote one."""
+    stored = read_or_empty(spark, path, StructType([*schema.fields, StructField(EPOCH, LongType())]))
+    return latest_versions(stored, [EPOCH], key=keys[0], group=keys).drop(EPOCH)

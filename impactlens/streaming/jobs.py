@@ -1,8 +1,10 @@
 """Streaming jobs: results kept current in keyed tables as activity arrives.
 
 Each job reads its input as a file stream, so the checkpoint records which
-files are done; every micro-batch is merged into a keyed table by key with
-an idempotent rule, so a replayed batch after a restart changes nothing.
+files are done; every micro-batch is appended to a keyed table whose readers pick the
+current row of each key, so a replayed batch after a restart changes nothing.
+Jobs keep table and checkpoint in ``workspace.state_folder``: where that lasts, a
+job that runs again reads only new files.
 Aggregations keep no watermark: a late row, however old its month, still
 updates that month.
 """
@@ -18,11 +20,11 @@ from impactlens.operators.calendar import release_calendar
 from impactlens.operators.comparison import release_comparison
 from impactlens.operators.latest import REPLY_ORDER
 from impactlens.plans.archive import route_lines
-from impactlens.plans.storage import latest_rule
+from impactlens.plans.storage import upsert_latest
 from impactlens.sources import tables
 from impactlens.sources.schemas import POST_SCHEMA, REPLY_SCHEMA, struct_of
-from impactlens.sources.store import merge_keyed, read_keyed, read_or_empty, replace_rule
-from impactlens.workspace import run_folder
+from impactlens.sources.store import EPOCH, append_changes, read_latest, read_or_empty, read_replaced
+from impactlens.workspace import state_folder
 
 # Files per micro-batch: large enough that per-batch overhead stays small
 # next to the work on a big archive, small enough to bound one batch.
@@ -70,6 +72,7 @@ def _run(
 
 
 MONTH_KEYS = ["subreddit", "year", "month"]
+MONTHLY_REPLIES = struct_of([("subreddit", "string"), ("year", "int"), ("month", "int"), ("n_rows", "bigint")])
 
 
 def maintain_monthly_replies(
@@ -82,19 +85,23 @@ def maintain_monthly_replies(
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
 
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        merge_keyed(spark, target, batch, MONTH_KEYS, replace_rule())
+    def handle(batch: DataFrame, epoch: int) -> None:
+        append_changes(batch, target, epoch)
 
     return _run(counts, checkpoint, handle, trigger=trigger)
 
 
+def read_monthly_replies(spark: SparkSession, target: str) -> DataFrame:
+    """The current counts in a table that ``maintain_monthly_replies`` keeps."""
+    return read_replaced(spark, target, MONTHLY_REPLIES, MONTH_KEYS)
+
+
 def stream_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
     """Monthly reply counts per community maintained from the reply stream."""
-    base = run_folder(spark, "stream_monthly_activity")
+    base = state_folder(spark, "stream_monthly_activity", root)
     stream = file_stream(spark, tables.table_path(root, "comments"), REPLY_SCHEMA)
     maintain_monthly_replies(spark, stream, f"{base}/table", f"{base}/checkpoint")
-    schema = struct_of([("subreddit", "string"), ("year", "int"), ("month", "int"), ("n_rows", "bigint")])
-    return read_keyed(spark, f"{base}/table", schema)
+    return read_monthly_replies(spark, f"{base}/table")
 
 
 def maintain_release_comparison(
@@ -118,53 +125,49 @@ def maintain_release_comparison(
     )
     rollup_path, result_path = f"{base}/rollup", f"{base}/result"
 
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        merge_keyed(spark, rollup_path, batch, MONTH_KEYS, replace_rule())
-        stored = read_keyed(spark, rollup_path, batch.schema).withColumn(
-            "measure_sum", F.lit(None).cast("bigint")
-        )
-        touched = batch.select("subreddit").distinct()
-        mine = stored.join(touched, "subreddit", "left_semi")
-        fresh = release_comparison(mine, calendar, "count")
-        merge_keyed(spark, result_path, fresh, ["subreddit"], replace_rule())
+    def handle(batch: DataFrame, epoch: int) -> None:
+        # The batch is evaluated once, here; what follows reads the stored rows.
+        append_changes(batch, rollup_path, epoch)
+        touched = spark.read.parquet(rollup_path).where(F.col(EPOCH) == epoch).select("subreddit").distinct()
+        stored = read_replaced(spark, rollup_path, batch.schema, MONTH_KEYS)
+        mine = stored.join(touched, "subreddit", "left_semi").withColumn("measure_sum", F.lit(None).cast("bigint"))
+        append_changes(release_comparison(mine, calendar, "count"), result_path, epoch)
 
     return _run(counts, checkpoint, handle, trigger=trigger)
 
 
 def stream_release_comparison(spark: SparkSession, root: str) -> DataFrame:
     """The flagship comparison kept current while posts stream in."""
-    base = run_folder(spark, "stream_release_comparison")
+    base = state_folder(spark, "stream_release_comparison", root)
     calendar = release_calendar(tables.releases(spark, root))
     stream = file_stream(spark, tables.table_path(root, "submissions"), POST_SCHEMA)
     maintain_release_comparison(spark, stream, calendar, base, f"{base}/checkpoint")
     schema = struct_of(
         [("subreddit", "string"), ("release_total_comments", "bigint"), ("previous_total_comments", "bigint")]
     )
-    return read_keyed(spark, f"{base}/result", schema)
+    return read_replaced(spark, f"{base}/result", schema, ["subreddit"])
 
 
 def upsert_stream(
-    spark: SparkSession,
     stream: DataFrame,
     target: str,
     checkpoint: str,
-    order: list[str],
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Merge every micro-batch of ``stream`` into the current-state table ``target`` by id."""
+    """Add every micro-batch of ``stream`` to the current-state table ``target``."""
 
     def handle(batch: DataFrame, _epoch: int) -> None:
-        merge_keyed(spark, target, batch, ["id"], latest_rule(order))
+        upsert_latest(target, batch)
 
     return _run(stream, checkpoint, handle, mode="append", trigger=trigger)
 
 
 def stream_upsert_comments(spark: SparkSession, root: str) -> DataFrame:
     """The reply stream merged into a current-state table keyed by reply id."""
-    base = run_folder(spark, "stream_upsert_comments")
+    base = state_folder(spark, "stream_upsert_comments", root)
     stream = file_stream(spark, tables.table_path(root, "comments"), REPLY_SCHEMA)
-    upsert_stream(spark, stream, f"{base}/table", f"{base}/checkpoint", REPLY_ORDER)
-    return read_keyed(spark, f"{base}/table", REPLY_SCHEMA)
+    upsert_stream(stream, f"{base}/table", f"{base}/checkpoint")
+    return read_latest(spark, f"{base}/table", REPLY_SCHEMA, REPLY_ORDER)
 
 
 LINE_SCHEMA = struct_of([("path", "string"), ("line_no", "bigint"), ("line", "string")])
@@ -188,7 +191,7 @@ def ingest_lines(
 
 def stream_quarantine_lines(spark: SparkSession, root: str) -> DataFrame:
     """Archive lines ingested as a stream; the quarantine table after all input."""
-    base = run_folder(spark, "stream_quarantine_lines")
+    base = state_folder(spark, "stream_quarantine_lines", root)
     stream = file_stream(spark, tables.table_path(root, "archive_lines"), LINE_SCHEMA)
     ingest_lines(spark, stream, base, f"{base}/checkpoint")
     return read_or_empty(spark, f"{base}/quarantine", QUARANTINE_SCHEMA).select("path", "line_no", "reason", "field")

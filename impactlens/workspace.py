@@ -7,6 +7,7 @@ an executor. The folder is read from the session; it is never invented here.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 # only when a bounded count proves them at most this many rows.
 BROADCAST_ROW_LIMIT = 200_000
 
+STATE_SETTING = "spark.impactlens.state.dir"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""
@@ -33,6 +36,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/impactlens/{job}/{uuid.uuid4().hex}"
 
 
+def state_folder(spark: SparkSession, job: str, root: str) -> str:
+    """The folder in which ``job`` keeps its progress over the tables at ``root``.
+
+    It lasts from run to run where the session setting ``STATE_SETTING`` names a
+    shared folder; otherwise each run starts anew.
+    """
+    state = spark.conf.get(STATE_SETTING, None)
+    if not state:
+        return run_folder(spark, job)
+    return f"{state.rstrip('/')}/{job}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``limit`` rows.
 

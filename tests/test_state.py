@@ -11,8 +11,9 @@ from impactlens.operators.latest import REPLY_ORDER, latest_versions
 from impactlens.operators.rollup import monthly_rollup
 from impactlens.plans import extract, storage
 from impactlens.sources import tables
+from impactlens.sources.store import read_latest
 from impactlens.streaming import jobs as streaming
-from impactlens.workspace import run_folder
+from impactlens.workspace import STATE_SETTING, run_folder
 from tests.compare import as_multiset
 
 
@@ -23,13 +24,13 @@ def folder(spark, name):
 def test_upsert_is_order_and_replay_independent(spark, data_dir):
     replies = tables.replies(spark, f"{data_dir}/odd")
     one = folder(spark, "one")
-    storage.upsert_latest(spark, one, replies, REPLY_ORDER)
+    storage.upsert_latest(one, replies)
     split = folder(spark, "split")
     late, early = replies.where(F.col("year") >= 2019), replies.where(~(F.col("year") >= 2019) | F.col("year").isNull())
     for batch in (late, early, late):
-        storage.upsert_latest(spark, split, batch, REPLY_ORDER)
-    a = storage.read_keyed(spark, one, replies.schema)
-    b = storage.read_keyed(spark, split, replies.schema)
+        storage.upsert_latest(split, batch)
+    a = read_latest(spark, one, replies.schema, REPLY_ORDER)
+    b = read_latest(spark, split, replies.schema, REPLY_ORDER)
     assert as_multiset(a.collect()) == as_multiset(b.collect())
     assert a.count() == replies.where(F.col("id").isNotNull()).select("id").distinct().count()
     assert as_multiset(a.collect()) == as_multiset(latest_versions(replies, REPLY_ORDER).collect())
@@ -43,9 +44,13 @@ def test_rollup_refresh_survives_reruns(spark, data_dir):
         (posts.where(F.col("month") <= 6), replies.where(F.col("month") <= 6)),
         (posts.where(~(F.col("month") <= 6) | F.col("month").isNull()), replies.where(~(F.col("month") <= 6) | F.col("month").isNull())),
     ]
-    storage.apply_rollup_batch(spark, store, "b1", *halves[0])
-    storage.apply_rollup_batch(spark, store, "b2", *halves[1])
-    storage.apply_rollup_batch(spark, store, "b1", *halves[0])
+
+    def named(batch, tables_of_batch):
+        return [df.withColumn("batch_id", F.lit(batch)) for df in tables_of_batch]
+
+    storage.apply_rollup_batches(spark, store, *named("b1", halves[0]))
+    storage.apply_rollup_batches(spark, store, *named("b2", halves[1]))
+    storage.apply_rollup_batches(spark, store, *named("b1", halves[0]))
     got = storage.read_rollup(spark, store)
     assert as_multiset(got.collect()) == as_multiset(monthly_rollup(posts, replies).select(*got.columns).collect())
 
@@ -67,7 +72,7 @@ def test_stream_monthly_counts_after_restart(spark, data_dir):
     for _restart in range(2):
         stream = streaming.file_stream(spark, incoming, replies.schema, files_per_batch=2)
         streaming.maintain_monthly_replies(spark, stream, f"{base}/table", f"{base}/ckpt")
-    got = spark.read.parquet(f"{base}/table").select("subreddit", "year", "month", "n_rows")
+    got = streaming.read_monthly_replies(spark, f"{base}/table")
     want = (
         replies.where("subreddit IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL")
         .groupBy("subreddit", "year", "month").count()
@@ -127,5 +132,36 @@ def test_continuous_trigger_returns_a_running_query(spark, data_dir):
         query.processAllAvailable()
     finally:
         query.stop()
-    got = spark.read.parquet(f"{base}/table").agg(F.sum("n_rows")).first()[0]
+    got = streaming.read_monthly_replies(spark, f"{base}/table").agg(F.sum("n_rows")).first()[0]
     assert got == replies.where("subreddit IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL").count()
+
+
+def files_of(df):
+    return set(df.inputFiles())
+
+
+def test_a_batch_leaves_stored_files_untouched(spark, data_dir):
+    replies = tables.replies(spark, f"{data_dir}/odd")
+    target = folder(spark, "append")
+    storage.upsert_latest(target, replies)
+    before = files_of(spark.read.parquet(target))
+    storage.upsert_latest(target, replies.limit(1))
+    after = files_of(spark.read.parquet(target))
+    assert before < after and len(after - before) == 1
+
+
+def test_a_lasting_state_folder_resumes_the_job(spark, data_dir):
+    root = folder(spark, "resume")
+    replies = tables.replies(spark, f"{data_dir}/odd")
+    write_parts(replies.where("month <= 6"), f"{root}/comments.parquet", 1)
+    spark.conf.set(STATE_SETTING, folder(spark, "state"))
+    try:
+        streaming.stream_upsert_comments(spark, root)
+        write_parts(replies.where("month > 6"), f"{root}/comments.parquet", 1)
+        current = streaming.stream_upsert_comments(spark, root)
+        files = files_of(current)
+        assert files_of(streaming.stream_upsert_comments(spark, root)) == files  # nothing new, nothing written
+    finally:
+        spark.conf.unset(STATE_SETTING)
+    want = latest_versions(replies.where("month is not null"), REPLY_ORDER)
+    assert as_multiset(current.collect()) == as_multiset(want.collect())
