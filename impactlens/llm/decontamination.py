@@ -1,9 +1,9 @@
 """Finds passages of evaluation sets in training documents.
 
-Every item is compared with stretches of a document as long as the item itself. Both get
-a SimHash of their five-word runs, and fingerprints within `RADIUS` bits are found by an
-index over blocks of bits: of one block more than the radius, at least one must agree. The
-exact weighted similarity of the runs then decides.
+Every item is compared with stretches of a document as long as the item itself, or with the
+whole document where that is shorter. Both get a SimHash of their five-word runs, and
+fingerprints within `RADIUS` bits are found by an index over blocks of bits: of one block more
+than the radius, at least one must agree. The exact weighted similarity of the runs then decides.
 
 All work is done by DataFrame functions.
 """
@@ -139,14 +139,15 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, threshold: floa
     )
     printed = (
         windows.join(texts, "text_key")
-        .where(F.col("start") + length <= F.size("runs"))
+        .where((F.col("start") == 0) | (F.col("start") + length <= F.size("runs")))  # a shorter text is one window
         .select("text_key", "words", "start", F.slice("runs", F.col("start") + 1, length).alias("runs"))
         .withColumn("print", _simhash(F.col("runs")))
     )
     printed.write.parquet(f"{folder}/prints")  # stored, so that the join's blocks don't compute them anew
     printed = spark.read.parquet(f"{folder}/prints")
     found = _near_items(printed, items).withColumn("similarity", _similarity("runs", "item_runs")).where(F.col("similarity") >= threshold)
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "words")).alias("best")
+    held = (F.size("runs") + WORDS - 1).alias("words")  # fewer than the item's where the text is shorter
+    best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), held)).alias("best")
     return (
         found.groupBy("text_key", "item_id")
         .agg(best)

@@ -107,6 +107,19 @@ def test_passages_are_found_and_clean_texts_are_not(spark):
     assert sorted(row.doc_id for row in decontamination.drop_contaminated(docs, items).collect()) == [2, 4, 5, 6]
 
 
+def test_texts_shorter_than_the_item_are_found(spark):
+    item = [f"b{i * i}" for i in range(38)]
+    texts = {1: item[:-1], 2: item[1:], 3: item[2:-2], 4: item[:20], 5: item, 6: ["new", *item[:-2]]}
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {row.doc_id: row for row in decontamination.contaminated_documents(docs, items).collect()}
+    assert set(found) == {1, 2, 3, 5, 6}
+    for i, row in found.items():
+        assert (row.start, row.words) == (0, len(texts[i]))
+        assert row.similarity == pytest.approx(similarity(" ".join(texts[i]), " ".join(item)))
+    assert [row.doc_id for row in decontamination.drop_contaminated(docs, items).collect()] == [4]
+
+
 def test_differences_recovers_all_digests():
     draw = np.random.default_rng(2)
     shared = draw.integers(0, 2**63, 500).astype(np.uint64)
