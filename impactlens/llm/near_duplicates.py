@@ -202,13 +202,14 @@ def _links_in_blocks(crowded: DataFrame, docs: DataFrame, threshold: float, fold
 
 
 def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The class of near duplicates of every row: doc_id, text_key and class_id.
+    """The class of near duplicates of every row: doc_id, text_key, class_key and class_id.
 
     Texts whose runs of five words have a weighted Jaccard similarity of `threshold` or more
-    are linked, and so are equal texts; linked texts form a class, named by its smallest
-    doc_id. Letter case and white space do not count in runs. Texts under five words match
-    only equal ones, and a null text none: such a row is a class of its own. Needs columns
-    doc_id and text.
+    are linked, and so are equal texts; linked texts form a class. class_key, a text key, tells
+    classes apart. class_id, the smallest doc_id, only labels them: it is null for a class
+    without ids, and classes share it where unrelated texts repeat an id. Letter case and white
+    space do not count in runs. Texts under five words match only equal ones, and a null text
+    none: such a row is a class of its own, without a key. Needs columns doc_id and text.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "near-duplicates")
     _signature_table(docs).write.parquet(f"{folder}/signatures")
@@ -255,23 +256,25 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = signed.groupBy("text_key").agg(F.min("doc_id").alias("first")).where("text_key is not null")
     named = texts.join(groups.toDF("text_key", "grp"), "text_key", "left").withColumn("grp", F.coalesce("grp", "text_key"))
     names = named.groupBy("grp").agg(F.min("first").alias("class_id"))
-    classes = named.join(names, "grp").select("text_key", "class_id")
+    classes = named.join(names, "grp").select("text_key", F.col("grp").alias("class_key"), "class_id")
     return (
         signed.select("doc_id", "text_key")
         .join(classes, "text_key", "left")
-        .select("doc_id", "text_key", F.when(F.col("text_key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"))
+        .select("doc_id", "text_key", "class_key", F.when(F.col("text_key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"))
     )
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Keeps one row of each class of near duplicates, the one with the smallest doc_id.
-    Rows with a null text all stay. Returns the columns of `docs`."""
+    """Keeps one row of each class of near duplicates, the one with the smallest doc_id
+    (one without an id only where no row has any). Rows with a null text all stay. Returns the
+    columns of `docs`."""
     folder = run_folder(docs.sparkSession, "deduplicated")
     classes = duplicate_classes(docs, threshold).where("text_key is not null")
-    # One text stands for a class: of the rows that carry its name, the smallest digest.
-    classes.groupBy("class_id").agg(
-        F.min(F.when(F.col("doc_id").eqNullSafe(F.col("class_id")), F.col("text_key"))).alias("_kept_key")
-    ).select("_kept_key", F.col("class_id").alias("_kept_id")).write.parquet(f"{folder}/kept")
+    # One text stands for a class: of the rows with its smallest id, the smallest digest.
+    classes.groupBy("class_key").agg(
+        F.min(F.when(F.col("doc_id").eqNullSafe(F.col("class_id")), F.col("text_key"))).alias("_kept_key"),
+        F.min("class_id").alias("_kept_id"),
+    ).select("_kept_key", "_kept_id").write.parquet(f"{folder}/kept")
     kept = docs.sparkSession.read.parquet(f"{folder}/kept")
     keyed = docs.withColumn("_text_key", text_key("text"))
     # Rows may repeat as a whole, so the last step drops copies within the same text.

@@ -85,6 +85,18 @@ def test_repeated_rows_leave_one(spark, odd_docs):
     assert sorted(map(str, texts)) == sorted(map(str, {row.text for row in odd_docs.collect()}))
 
 
+def test_unrelated_texts_without_ids_or_with_equal_ids_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcdef"]
+    ids = [None, None, 5, 5, 6, None]
+    rows = [*zip(ids, texts, strict=True), (None, texts[0] + " more"), (4, texts[4] + " more"), (None, texts[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {(row.doc_id, row.text.removesuffix(" more")) for row in near_duplicates.drop_near_duplicates(docs).collect()}
+    assert kept == {(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (4, texts[4]), (None, texts[5])}
+    classes = near_duplicates.duplicate_classes(docs).collect()
+    assert len({row.class_key for row in classes}) == 6
+    assert {row.class_id for row in classes if row.text_key and row.doc_id is None} == {None, 4}
+
+
 def test_passages_are_found_and_clean_texts_are_not(spark):
     draw = random.Random(3)
     item = [f"b{draw.randrange(10**6)}" for _ in range(60)]
