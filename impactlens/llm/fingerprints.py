@@ -4,14 +4,14 @@ A fingerprint is an invertible Bloom lookup table: each paragraph's digest is ad
 one cell of each of three rows. Subtracting the tables of two versions cancels what
 they share. Cells that then hold a single digest give it away; taking it out of its
 other cells uncovers more, until all differing digests are known. If that gets stuck,
-the tables were too small for the difference, and larger ones are compared.
+the stored tables were too small for the difference, and larger ones are built from the texts.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,8 +24,10 @@ from impactlens.llm.shingles import mix, piece_hashes
 from impactlens.llm.tokens import text_slices
 
 ROWS = 3
-#: Cells in each row of the stored fingerprint and of the first comparison.
+#: Cells in each row of the stored fingerprint.
 CELLS = 16
+#: A stored cell. Of the check's sum the lower half is kept, which adds up by itself.
+STORED = np.dtype([("count", "<u4"), ("key", "<u8"), ("check", "<u4")])
 #: Paragraphs longer than a few words are cut after about every eighth word, at places
 #: that their letters decide, so that an edit changes the pieces it touches and no others.
 WORDS_A_PIECE = 8
@@ -62,6 +64,8 @@ class Tables:
     count: np.ndarray
     key: np.ndarray
     check: np.ndarray
+    #: The bits of the checks that are known.
+    known: np.uint64 = np.uint64(2**64 - 1)
 
     @classmethod
     def empty(cls, n: int, cells: int) -> Tables:
@@ -82,13 +86,14 @@ class Tables:
         """Takes out all digests that can be recovered. Returns them, their owners and
         signs: 1 for the added version's own, -1 for the subtracted version's."""
         found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        while True:
+        # Every round but the last empties a cell for good, unless a check agreed by chance.
+        for _ in range(ROWS * self.cells + 1):
             at = np.flatnonzero(np.abs(self.count) == 1)
             sign = self.count[at]
             digests = self.key[at] * sign.astype(np.uint64)
-            single = self.check[at] == mix(~digests) * sign.astype(np.uint64)
+            single = (self.check[at] ^ (mix(~digests) * sign.astype(np.uint64))) & self.known == 0
             if not single.any():
-                return tuple(map(np.concatenate, zip(*found, strict=True)))
+                break
             digests, sign, owners = digests[single], sign[single], at[single] // (ROWS * self.cells)
             order = np.lexsort((digests, owners))  # a digest may stand alone in several rows
             digests, sign, owners = digests[order], sign[order], owners[order]
@@ -96,6 +101,7 @@ class Tables:
             new[1:] = (digests[1:] != digests[:-1]) | (owners[1:] != owners[:-1])
             found.append((digests[new], owners[new], sign[new]))
             self.add(digests[new], owners[new], -sign[new])
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
 
     def left(self, n: int) -> np.ndarray:
         """Whether anything remains in each of the n tables."""
@@ -103,11 +109,11 @@ class Tables:
 
 
 def differences(
-    a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], n: int
+    a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], n: int, cells: int = CELLS
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Digests in which n pairs of versions differ. `a` and `b` hold digests and the pair
     of each. Returns digests, pairs and signs (1: only in a, -1: only in b)."""
-    cells, found, open_pairs = CELLS, [], np.arange(n)
+    found, open_pairs = [], np.arange(n)
     while True:
         tables, number = Tables.empty(len(open_pairs), cells), np.full(n, -1)
         number[open_pairs] = np.arange(len(open_pairs))
@@ -124,10 +130,40 @@ def differences(
         cells *= 4
 
 
-def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], n: int) -> np.ndarray:
-    """The share of paragraph pieces that the versions of each pair have in common."""
+def stored_differences(
+    a: list[str], b: list[str], digests_of: Callable[[np.ndarray], tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Digests in which pairs of stored fingerprints differ, returned as by `differences`.
+
+    For the pairs that differ in more than the fingerprints can tell, `digests_of` is given
+    their numbers and returns the digests of both versions, numbered anew from 0.
+    """
+    left, right = (np.frombuffer(b"".join(map(base64.b64decode, side)), dtype=STORED) for side in (a, b))
+    count = (left["count"] - right["count"]).view(np.int32).astype(np.int64)
+    check = (left["check"] - right["check"]).astype(np.uint64)
+    tables = Tables(CELLS, count, left["key"] - right["key"], check, np.uint64(2**32 - 1))
+    digests, pairs, sign = tables.peel()
+    stuck = tables.left(len(a))
+    done, again = ~stuck[pairs], np.flatnonzero(stuck)
+    found = digests[done], pairs[done], sign[done]
+    if not len(again):
+        return found
+    digests, pairs, sign = differences(*digests_of(again), len(again), 4 * CELLS)
+    return tuple(map(np.concatenate, zip(found, (digests, again[pairs], sign), strict=True)))
+
+
+def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], prints_a: list[str], prints_b: list[str]) -> np.ndarray:
+    """The share of paragraph pieces that the versions of each pair have in common, by their
+    stored fingerprints and, where these are too small, by their digests."""
+    n = len(prints_a)
+
+    def digests_of(again: np.ndarray) -> tuple:
+        number = np.full(n, -1)
+        number[again] = np.arange(len(again))
+        return tuple((digests[number[pairs] >= 0], number[pairs][number[pairs] >= 0]) for digests, pairs in (a, b))
+
     total = np.bincount(a[1], minlength=n) + np.bincount(b[1], minlength=n)
-    differing = np.bincount(differences(a, b, n)[1], minlength=n)
+    differing = np.bincount(stored_differences(prints_a, prints_b, digests_of)[1], minlength=n)
     return np.where(total == 0, 1.0, (total - differing) / np.maximum(total + differing, 1))
 
 
@@ -135,12 +171,44 @@ def fingerprint_strings(digests: np.ndarray, owners: np.ndarray, n: int) -> list
     """The stored fingerprint of each of n texts."""
     tables = Tables.empty(n, CELLS)
     tables.add(digests, owners, 1)
-    cells = np.zeros(len(tables.count), dtype=[("count", "<u4"), ("key", "<u8"), ("check", "<u4")])
-    cells["count"], cells["key"], cells["check"] = tables.count, tables.key, tables.check >> np.uint64(32)
+    cells = np.zeros(len(tables.count), dtype=STORED)
+    cells["count"], cells["key"], cells["check"] = tables.count, tables.key, tables.check & np.uint64(2**32 - 1)
     size = ROWS * CELLS
     return [base64.b64encode(cells[i * size : (i + 1) * size].tobytes()).decode() for i in range(n)]
 
 
+def version_differences(versions: DataFrame) -> DataFrame:
+    """Tells which paragraph pieces differ between two versions of each text.
+
+    `versions` needs doc_id, text, edited, and their stored fingerprints in fingerprint and
+    edited_fingerprint. The texts are only looked at where more differs than the fingerprints
+    can tell; null texts count as empty. Returns doc_id, removed and added: the digests, as
+    `paragraph_digests` gives them, of pieces that only the text or only the edited one has.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch, "text", 1_000_000):
+
+                def digests_of(again: np.ndarray, rows: pa.RecordBatch = rows) -> tuple:
+                    sides = (rows.column(name).take(pa.array(again)).to_pylist() for name in ("text", "edited"))
+                    return tuple(paragraph_digests([(text or "").encode() for text in side]) for side in sides)
+
+                prints = (rows.column(name).to_pylist() for name in ("fingerprint", "edited_fingerprint"))
+                digests, pairs, signs = stored_differences(*prints, digests_of)
+                order = np.lexsort((digests, pairs))
+                digests, pairs, signs = digests[order].view(np.int64), pairs[order], signs[order]
+                columns = {"doc_id": rows.column("doc_id")}
+                for name, sign in (("removed", 1), ("added", -1)):
+                    ends = np.cumsum(np.bincount(pairs[signs == sign], minlength=rows.num_rows))
+                    offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
+                    columns[name] = pa.ListArray.from_arrays(offsets, pa.array(digests[signs == sign]))
+                yield pa.RecordBatch.from_pydict(columns)
+
+    columns = versions.select("doc_id", "text", "edited", "fingerprint", "edited_fingerprint")
+    return columns.mapInArrow(compare, "doc_id long, removed array<long>, added array<long>")
+
+
 def _with_successors(docs: DataFrame) -> DataFrame:
     """Spreads the documents over ranges of ids, each followed by the next range's first
     document (the last by the very first), so that every task sees all successors."""
@@ -177,6 +245,8 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
         "near_edited double, near_next double"
     )
 
+    nothing = fingerprint_strings(np.zeros(0, np.uint64), np.zeros(0, np.int64), 1)[0]
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
         for batch in batches:
@@ -207,15 +277,18 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
         after = np.full(n + len(kept) + 1, -1)
         after[[i + 1 for i in kept if following[i]]] = [number[i] for i in kept if following[i]]
         later = after[owners] >= 0
+        prints = fingerprint_strings(digests, owners, n + len(kept))
+        own_prints, edited_prints = [prints[i] for i in kept], prints[n:]
+        next_prints = [prints[i + 1] if following[i] else nothing for i in kept]
         yield pa.RecordBatch.from_pydict(
             {
                 "doc_id": pa.array([rows[i][2] for i in kept], pa.int64()),
                 "n_chars": pa.array([len(rows[i][3]) for i in kept], pa.int64()),
                 "edited_sha256": [hashlib.sha256(text).hexdigest() for text in edited],
-                "fingerprint": fingerprint_strings(*text, len(kept)),
-                "edited_fingerprint": fingerprint_strings(*changed, len(kept)),
-                "near_edited": likeness(text, changed, len(kept)),
-                "near_next": likeness(text, (digests[later], after[owners[later]]), len(kept)),
+                "fingerprint": own_prints,
+                "edited_fingerprint": edited_prints,
+                "near_edited": likeness(text, changed, own_prints, edited_prints),
+                "near_next": likeness(text, (digests[later], after[owners[later]]), own_prints, next_prints),
             }
         )
 

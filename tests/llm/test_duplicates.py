@@ -142,6 +142,22 @@ def test_differences_recovers_all_digests():
     assert set(digests[sign == 1]) == set(mine) and set(digests[sign == -1]) == set(theirs)
 
 
+def test_stored_fingerprints_tell_which_pieces_differ(spark):
+    text = "\n".join(f"line {i} of the text" for i in range(200))
+    pairs = [(text, text.replace("line 7 ", "row 7 ")), (text, text), (text, text.replace("line", "row")), (None, "new"), (text, None)]
+    digests = [[set(fingerprints.paragraph_digests([(t or "").encode()])[0].view(np.int64).tolist()) for t in pair] for pair in pairs]
+    prints = [[fingerprints.fingerprint_strings(*fingerprints.paragraph_digests([(t or "").encode()]), 1)[0] for t in pair] for pair in pairs]
+    asked = []
+    fingerprints.stored_differences(*zip(*prints[:2], strict=True), asked.append)
+    assert not asked  # small differences need no texts
+    rows = [(i, *pair, *stored) for i, (pair, stored) in enumerate(zip(pairs, prints, strict=True))]
+    versions = spark.createDataFrame(rows, "doc_id long, text string, edited string, fingerprint string, edited_fingerprint string")
+    found = {row.doc_id: (row.removed, row.added) for row in fingerprints.version_differences(versions).collect()}
+    assert len(found[0][0]) == len(found[0][1]) > 0
+    for i, (old, new) in enumerate(digests):
+        assert (sorted(found[i][0]), sorted(found[i][1])) == (sorted(old - new), sorted(new - old))
+
+
 def test_fingerprints_of_edited_versions(odd_docs, data_dir, spark):
     rows = [row for row in fingerprints.fingerprint_edits(odd_docs).collect()]
     assert len(rows) == odd_docs.count()
