@@ -10,12 +10,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from impactlens.llm import (
+    clusters,
     decontamination,
     fingerprints,
     language,
     near_duplicates,
     packing,
     personal_data,
+    repetition,
     sharding,
     token_records,
     url_rules,
@@ -94,3 +96,13 @@ def judge_page_urls(spark: SparkSession, root: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold passages of benchmark items."""
     return decontamination.contaminated_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding of 64 components, with how tight the clusters are."""
+    return clusters.cluster_vectors(read_table(spark, root, "embeddings"))
+
+
+def judge_text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How long, marked up and repetitive every document is, and whether it is good enough to keep."""
+    return repetition.text_quality(read_table(spark, root, "documents"))
