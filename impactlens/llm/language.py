@@ -23,6 +23,8 @@ from impactlens.workspace import run_folder
 
 #: Labelled rows from which the text model is fitted; of larger tables a hashed share is taken.
 TRAINING_ROWS = 20_000
+#: Languages that the model tells apart; of more declared ones it takes the most frequent.
+LANGUAGES = 200
 SLOTS = 1 << 16
 #: Neighbouring runs overlap and repeat each other, so each counts for a part of its evidence.
 RUN_WEIGHT = 0.2
@@ -48,7 +50,7 @@ def _slots(data: np.ndarray) -> np.ndarray:
     return (runs * np.uint32(2654435761)) >> np.uint32(16)
 
 
-def _buffers(texts: pa.Array, most: int = 2_000_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _buffers(texts: pa.Array, most: int = 1_000_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of texts with about `most` bytes: the first text's number, bytes and offsets."""
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -62,9 +64,12 @@ def _buffers(texts: pa.Array, most: int = 2_000_000) -> Iterator[tuple[int, np.n
 
 def fit_text_model(labelled: DataFrame, rows: int = TRAINING_ROWS) -> TextModel:
     """Fits the model on `text` and `lang`. From more than `rows` rows it takes about as many,
-    chosen by a hash of the text. Rows without a language or text are left out."""
+    chosen by a hash of the text. Rows without a language or text are left out, and so are those in
+    languages beyond the `LANGUAGES` most frequent."""
     labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
-    share = rows / max(rows, labelled.select("lang").count())
+    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    labelled = labelled.where(F.col("lang").isin([row["lang"] for row in frequent]))
+    share = rows / max(rows, sum(row["count"] for row in frequent))
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,6 +100,10 @@ def text_evidence(text: Column, model: TextModel) -> Column:
     Null and very short texts have no runs."""
     scores = model.scores
 
+    def mean(values: np.ndarray, starts: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        total = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
+        return (total[starts + runs] - total[starts]) / np.maximum(runs, 1)
+
     @F.arrow_udf(ArrayType(DoubleType()))
     def score(texts: pa.Array) -> pa.Array:
         rows = []
@@ -105,8 +114,7 @@ def text_evidence(text: Column, model: TextModel) -> Column:
                 continue
             slots = _slots(data)
             starts = np.minimum(offsets[:-1], len(slots))
-            sums = [np.concatenate([[0.0], np.cumsum(one[slots], dtype=np.float64)]) for one in scores]
-            means = [(total[starts + runs] - total[starts]) / np.maximum(runs, 1) for total in sums]
+            means = [mean(one[slots], starts, runs) for one in scores]
             rows.append(np.stack([*means, runs], axis=1))
         table = np.concatenate(rows) if rows else np.zeros((0, len(scores) + 1))
         return pa.ListArray.from_arrays(np.arange(len(table) + 1, dtype=np.int32) * table.shape[1], table.ravel())
@@ -205,4 +213,6 @@ def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
 
 def drop_unknown_languages(docs: DataFrame) -> DataFrame:
     """Keeps documents in a known language, with their own columns."""
-    return identify_languages(docs, fit_text_model(docs), "lang", "source").where("language is not null").select(*docs.columns)
+    own = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("_own")
+    found = identify_languages(docs.select("text", "lang", "source", own), fit_text_model(docs), "lang", "source")
+    return found.where("language is not null").select("_own.*")

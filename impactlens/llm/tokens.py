@@ -21,8 +21,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-#: Words kept by one encoder; at this many it starts anew. Bounds a worker's memory.
-CACHED_WORDS = 1_000_000
+#: Words kept by one encoder; at this many it starts anew. Each takes about 350 bytes, and Python
+#: workers, which serve later stages too, don't give them back.
+CACHED_WORDS = 100_000
 
 
 class _Codes(dict):
@@ -138,7 +139,7 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def text_slices(batch: pa.RecordBatch, column: str, max_chars: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str, max_chars: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Cuts a batch into runs of rows with about `max_chars` of text, one row at
     least, which bounds the memory that working on a run takes."""
     lengths = pc.fill_null(pc.utf8_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
