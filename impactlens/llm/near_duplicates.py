@@ -129,10 +129,11 @@ def _estimate(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(((left == right).mean(axis=1) - 1 / 256) / (1 - 1 / 256))
 
 
-@F.pandas_udf(DoubleType())
-def _exact(a: pd.Series, b: pd.Series) -> pd.Series:
-    runs = range(0, len(a), 200)
-    return pd.Series(np.concatenate([pair_similarities(a[i : i + 200].tolist(), b[i : i + 200].tolist()) for i in runs]))
+@F.arrow_udf(DoubleType())
+def _exact(a: pa.Array, b: pa.Array) -> pa.Array:
+    # Whole batches of texts as Python strings would take several times the memory.
+    parts = [pair_similarities(a.slice(i, 100).to_pylist(), b.slice(i, 100).to_pylist()) for i in range(0, len(a), 100)]
+    return pa.array(np.concatenate([np.zeros(0), *parts]))
 
 
 def _links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, threshold: float, folder: str) -> DataFrame:
