@@ -18,7 +18,7 @@ from impactlens.operators.filters import months_predicate, years_predicate
 from impactlens.sources import tables
 from impactlens.sources.schemas import POST_SCHEMA, REPLY_SCHEMA
 from impactlens.sources.sinks import write_json_gzip
-from impactlens.workspace import checked_broadcast, run_folder, state_folder
+from impactlens.workspace import checked_broadcast, state_folder
 
 DEFAULT_YEARS = (2016,)
 DEFAULT_FROM_YEAR = 2019
@@ -69,8 +69,9 @@ def extracted_rows(spark: SparkSession, out: str) -> DataFrame:
 
 
 def extract_subset(spark: SparkSession, root: str) -> DataFrame:
-    """Run the extract with the default years and months; return the kept rows."""
-    out = run_folder(spark, "extract_subset")
+    """Run the extract with the default years and months; return the kept rows. Where the state
+    folder lasts, a rerun replaces the earlier extract."""
+    out = state_folder(spark, "extract_subset", root)
     extract(tables.posts(spark, root), tables.replies(spark, root), tables.releases(spark, root), out)
     return extracted_rows(spark, out)
 

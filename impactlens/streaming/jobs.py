@@ -1,8 +1,8 @@
 """Streaming jobs: results kept current in keyed tables as activity arrives.
 
 Each job reads its input as a file stream, so the checkpoint records which
-files are done; every micro-batch is appended to a keyed table whose readers pick the
-current row of each key, so a replayed batch after a restart changes nothing.
+files are done; every micro-batch is merged into a keyed table in place, where its rows
+replace those of the same keys, so a replayed batch after a restart changes nothing.
 Jobs keep table and checkpoint in ``workspace.state_folder``: where that lasts, a
 job that runs again reads only new files.
 Aggregations keep no watermark: a late row, however old its month, still
@@ -20,11 +20,11 @@ from impactlens.operators.calendar import release_calendar
 from impactlens.operators.comparison import release_comparison
 from impactlens.operators.latest import REPLY_ORDER
 from impactlens.plans.archive import route_lines
-from impactlens.plans.storage import upsert_latest
+from impactlens.plans.storage import merge_latest
 from impactlens.sources import tables
 from impactlens.sources.schemas import POST_SCHEMA, REPLY_SCHEMA, struct_of
-from impactlens.sources.store import EPOCH, append_changes, read_latest, read_or_empty, read_replaced
-from impactlens.workspace import state_folder
+from impactlens.sources.store import merge_partitions, read_or_empty, replacing
+from impactlens.workspace import cut_lineage, state_folder
 
 # Files per micro-batch: large enough that per-batch overhead stays small
 # next to the work on a big archive, small enough to bound one batch.
@@ -85,15 +85,15 @@ def maintain_monthly_replies(
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        append_changes(batch, target, epoch)
+    def handle(batch: DataFrame, _epoch: int) -> None:
+        merge_partitions(batch, target, ["year", "month"], replacing(MONTH_KEYS))
 
     return _run(counts, checkpoint, handle, trigger=trigger)
 
 
 def read_monthly_replies(spark: SparkSession, target: str) -> DataFrame:
     """The current counts in a table that ``maintain_monthly_replies`` keeps."""
-    return read_replaced(spark, target, MONTHLY_REPLIES, MONTH_KEYS)
+    return read_or_empty(spark, target, MONTHLY_REPLIES)
 
 
 def stream_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -114,9 +114,9 @@ def maintain_release_comparison(
 ) -> StreamingQuery:
     """Keep the flagship comparison current from a post stream.
 
-    Monthly post counts live in a keyed rollup; after each micro-batch the
-    comparison of the communities it touched is recomputed from that rollup
-    and replaces their rows in the result table.
+    Monthly post counts live in a rollup of which each micro-batch rewrites the months that it
+    touches. The comparison is small: one row for each community with a release. It is computed from
+    the rollup and replaced as a whole.
     """
     counts = (
         posts.where(F.col("subreddit").isNotNull() & F.col("year").isNotNull() & F.col("month").isNotNull())
@@ -125,13 +125,10 @@ def maintain_release_comparison(
     )
     rollup_path, result_path = f"{base}/rollup", f"{base}/result"
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        # The batch is evaluated once, here; what follows reads the stored rows.
-        append_changes(batch, rollup_path, epoch)
-        touched = spark.read.parquet(rollup_path).where(F.col(EPOCH) == epoch).select("subreddit").distinct()
-        stored = read_replaced(spark, rollup_path, batch.schema, MONTH_KEYS)
-        mine = stored.join(touched, "subreddit", "left_semi").withColumn("measure_sum", F.lit(None).cast("bigint"))
-        append_changes(release_comparison(mine, calendar, "count"), result_path, epoch)
+    def handle(batch: DataFrame, _epoch: int) -> None:
+        merge_partitions(batch, rollup_path, ["year", "month"], replacing(MONTH_KEYS))
+        stored = read_or_empty(spark, rollup_path, batch.schema).withColumn("measure_sum", F.lit(None).cast("bigint"))
+        cut_lineage(release_comparison(stored, calendar, "count")).write.mode("overwrite").parquet(result_path)
 
     return _run(counts, checkpoint, handle, trigger=trigger)
 
@@ -145,7 +142,7 @@ def stream_release_comparison(spark: SparkSession, root: str) -> DataFrame:
     schema = struct_of(
         [("subreddit", "string"), ("release_total_comments", "bigint"), ("previous_total_comments", "bigint")]
     )
-    return read_replaced(spark, f"{base}/result", schema, ["subreddit"])
+    return read_or_empty(spark, f"{base}/result", schema)
 
 
 def upsert_stream(
@@ -154,10 +151,10 @@ def upsert_stream(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Add every micro-batch of ``stream`` to the current-state table ``target``."""
+    """Merge every micro-batch of a reply stream into the current-state table ``target``."""
 
     def handle(batch: DataFrame, _epoch: int) -> None:
-        upsert_latest(target, batch)
+        merge_latest(target, batch, REPLY_ORDER)
 
     return _run(stream, checkpoint, handle, mode="append", trigger=trigger)
 
@@ -167,7 +164,7 @@ def stream_upsert_comments(spark: SparkSession, root: str) -> DataFrame:
     base = state_folder(spark, "stream_upsert_comments", root)
     stream = file_stream(spark, tables.table_path(root, "comments"), REPLY_SCHEMA)
     upsert_stream(stream, f"{base}/table", f"{base}/checkpoint")
-    return read_latest(spark, f"{base}/table", REPLY_SCHEMA, REPLY_ORDER)
+    return read_or_empty(spark, f"{base}/table", REPLY_SCHEMA)
 
 
 LINE_SCHEMA = struct_of([("path", "string"), ("line_no", "bigint"), ("line", "string")])

@@ -165,3 +165,42 @@ def test_a_lasting_state_folder_resumes_the_job(spark, data_dir):
         spark.conf.unset(STATE_SETTING)
     want = latest_versions(replies.where("month is not null"), REPLY_ORDER)
     assert as_multiset(current.collect()) == as_multiset(want.collect())
+
+
+def test_a_merge_rewrites_only_touched_buckets_and_replays_change_nothing(spark, data_dir):
+    replies = tables.replies(spark, f"{data_dir}/odd")
+    target = folder(spark, "merge")
+    storage.merge_latest(target, replies, REPLY_ORDER)
+    stored = spark.read.parquet(target)
+    before, rows = files_of(stored), as_multiset(stored.collect())
+    assert stored.count() == stored.select("id").distinct().count()
+    storage.merge_latest(target, replies.where("id is not null").limit(1), REPLY_ORDER)
+    stored = spark.read.parquet(target)
+    assert as_multiset(stored.collect()) == rows
+    assert len({file.split("bucket=")[1].split("/")[0] for file in before - files_of(stored)}) == 1
+
+
+def test_rollup_refresh_rewrites_only_touched_months(spark, data_dir):
+    posts, replies = tables.posts(spark, f"{data_dir}/odd"), tables.replies(spark, f"{data_dir}/odd")
+    store = folder(spark, "months")
+    storage.apply_rollup_batches(spark, store, *(df.withColumn("batch_id", F.lit("all")) for df in (posts, replies)))
+    before = files_of(storage.read_rollup(spark, store))
+    late = [df.where("year = 2019 and month = 3").withColumn("batch_id", F.lit("late")) for df in (posts, replies)]
+    storage.apply_rollup_batches(spark, store, *late)
+    replaced = before - files_of(storage.read_rollup(spark, store))
+    assert {tuple(file.split("/")[-3:-1]) for file in replaced} == {("year=2019", "month=3")}
+
+
+def test_a_rerun_replaces_the_earlier_extract(spark, data_dir):
+    root = folder(spark, "rerun")
+    for name in ("submissions", "comments", "releases"):
+        spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    spark.conf.set(STATE_SETTING, folder(spark, "state"))
+    try:
+        first = as_multiset(extract.extract_subset(spark, root).collect())
+        again = extract.extract_subset(spark, root)
+        assert as_multiset(again.collect()) == first and first
+        written = storage.convert_archive_partitioned(spark, root).agg(F.sum("rows")).first()[0]
+        assert written == storage.convert_archive_partitioned(spark, root).agg(F.sum("rows")).first()[0]
+    finally:
+        spark.conf.unset(STATE_SETTING)
