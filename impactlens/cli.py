@@ -19,10 +19,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from impactlens.plans import activity, analysis, archive, extract, quality, storage
+from impactlens.plans import activity, analysis, archive, extract, quality, storage, study
 from impactlens.streaming import jobs as streaming
 
-_MODULES = (analysis, activity, quality, archive, extract, storage, streaming)
+_MODULES = (analysis, activity, quality, archive, extract, storage, study, streaming)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -226,18 +226,10 @@ def join_previous_month(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def release_impact(spark: SparkSession, root: str) -> DataFrame:
-    """The full test report: U tests per release and source plus the pooled chi-square test.
-
-    Releases without a date are reported too, with null results. The monthly
-    samples behind the U tests are written alongside, under the run's
-    folder (``samples/``), from the same materialised rollup.
-    """
-    calendar = inputs.calendar(spark, root)
-    shared = inputs.rollup(spark, root, shared=True)
+def impact_report(shared: DataFrame, calendar: DataFrame) -> DataFrame:
+    """U tests per release and source and the pooled chi-square test, over a materialised rollup: test,
+    the release's columns, source, statistic and p_value. Results of releases without a date are null."""
     activity = rollup.monthly_activity(shared, calendar)
-    samples = run_folder(spark, "release_impact")
-    rollup.monthly_samples(activity).write.mode("overwrite").parquet(f"{samples}/samples")
     stats = mann_whitney.mann_whitney(activity, _TEST_KEYS, alternative=mann_whitney.LESS)
     grid = with_sources(cal.as_release_columns(calendar.select(*RELEASE_KEYS)), SOURCES)
     u_rows = join_on_keys(grid, stats, _TEST_KEYS, "left").withColumnsRenamed(_RELEASE_OUT).select(
@@ -260,6 +252,20 @@ def release_impact(spark: SparkSession, root: str) -> DataFrame:
     return u_rows.unionByName(chi)
 
 
+def release_impact(spark: SparkSession, root: str) -> DataFrame:
+    """The full test report: U tests per release and source plus the pooled chi-square test.
+
+    Releases without a date are reported too, with null results. The monthly
+    samples behind the U tests are written alongside, under the run's
+    folder (``samples/``), from the same materialised rollup.
+    """
+    calendar = inputs.calendar(spark, root)
+    shared = inputs.rollup(spark, root, shared=True)
+    samples = rollup.monthly_samples(rollup.monthly_activity(shared, calendar))
+    samples.write.mode("overwrite").parquet(f"{run_folder(spark, 'release_impact')}/samples")
+    return impact_report(shared, calendar)
+
+
 def release_impact_summary(spark: SparkSession, root: str) -> DataFrame:
     """One wide row per release: months and mean monthly counts on each side, both p-values."""
     calendar = inputs.calendar(spark, root)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BooleanType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -15,7 +16,13 @@ from pyspark.sql.types import (
     StructType,
 )
 
-_TYPES = {"boolean": BooleanType(), "string": StringType(), "bigint": LongType(), "int": IntegerType()}
+_TYPES = {
+    "boolean": BooleanType(),
+    "string": StringType(),
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "double": DoubleType(),
+}
 
 # The 37 fields of a post line, in archive order; year and month come from the folder names.
 POST_LINE_FIELDS = [

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from impactlens.operators.alerts import release_alerts
 from impactlens.operators.calendar import release_calendar
 from impactlens.operators.comparison import release_comparison
 from impactlens.operators.latest import REPLY_ORDER
@@ -145,6 +146,40 @@ def stream_release_comparison(spark: SparkSession, root: str) -> DataFrame:
     return read_or_empty(spark, f"{base}/result", schema)
 
 
+RELEASE_ALERTS = struct_of(
+    [("subreddit", "string")]
+    + [(name, "int") for name in ("year", "month", "day", "alert_year", "alert_month")]
+    + [("score", "double")]
+)
+
+
+def maintain_release_alerts(
+    spark: SparkSession, replies: DataFrame, calendar: DataFrame, base: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep alerts on lastingly raised activity in ``base/alerts`` as replies arrive.
+
+    Monthly counts are merged month by month. The alerts, at most one for each release, are computed from them
+    anew after each micro-batch, since a late row may add, move or withdraw one.
+    """
+    counts = replies.where(F.col("subreddit").isNotNull() & F.col("year").isNotNull() & F.col("month").isNotNull())
+    counts = counts.groupBy(*MONTH_KEYS).agg(F.count(F.lit(1)).alias("n_rows"))
+
+    def handle(batch: DataFrame, _epoch: int) -> None:
+        merge_partitions(batch, f"{base}/counts", ["year", "month"], replacing(MONTH_KEYS))
+        alerts = release_alerts(read_monthly_replies(spark, f"{base}/counts"), calendar)
+        cut_lineage(alerts).write.mode("overwrite").parquet(f"{base}/alerts")
+
+    return _run(counts, checkpoint, handle, trigger=trigger)
+
+
+def stream_release_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for releases that lift their community lastingly, kept current from the reply stream."""
+    base = state_folder(spark, "stream_release_alerts", root)
+    stream = file_stream(spark, tables.table_path(root, "comments"), REPLY_SCHEMA)
+    maintain_release_alerts(spark, stream, release_calendar(tables.releases(spark, root)), base, f"{base}/checkpoint")
+    return read_or_empty(spark, f"{base}/alerts", RELEASE_ALERTS)
+
+
 def upsert_stream(
     stream: DataFrame,
     target: str,
