@@ -261,10 +261,13 @@ def cluster_vectors(vectors: DataFrame, clusters: int = 16, rounds: int = 3, dim
         centroids = np.where(counts[:, None] > 0, sums // np.maximum(counts, 1)[:, None], centroids)
     stored.mapInArrow(_assigned(cells, centroids), "vec_id long, cluster int, distance long").write.parquet(f"{folder}/assigned")
     assigned = spark.read.parquet(f"{folder}/assigned")
-    digests = [(i, hashlib.sha256(",".join(map(str, row)).encode()).hexdigest()) for i, row in enumerate(centroids.tolist())]
-    by_cluster = assigned.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia"))
-    every = assigned.agg(F.try_sum("distance").alias("inertia"))
-    named = by_cluster.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster").join(F.broadcast(every))
+    inertia = dict(map(tuple, assigned.groupBy("cluster").agg(F.try_sum("distance")).collect()))  # a number for each cluster
+    every = None if None in inertia.values() or sum(inertia.values()) >= 2**63 else sum(inertia.values())
+    named = [
+        (i, inertia.get(i), every, hashlib.sha256(",".join(map(str, row)).encode()).hexdigest())
+        for i, row in enumerate(centroids.tolist())
+    ]
+    named = spark.createDataFrame(named, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
     # One row for each cluster.
     return assigned.join(F.broadcast(named), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
