@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from impactlens.workspace import run_folder
+from impactlens.workspace import cut_lineage, run_folder
 
 #: Labelled rows from which the text model is fitted; of larger tables a hashed share is taken.
 TRAINING_ROWS = 20_000
@@ -119,13 +119,14 @@ def text_evidence(text: Column, model: TextModel) -> Column:
         table = np.concatenate(rows) if rows else np.zeros((0, len(scores) + 1))
         return pa.ListArray.from_arrays(np.arange(len(table) + 1, dtype=np.int32) * table.shape[1], table.ravel())
 
-    return score(text)
+    # Spark would otherwise score texts twice where rows are filtered by their scores.
+    return score.asNondeterministic()(text)
 
 
 def _host_priors(best: DataFrame, languages: list[str]) -> DataFrame:
     """Of rows with `_host` and `_best` (a language's number) each host's prior by language."""
     counts = best.groupBy("_host").agg(*(F.count_if(F.col("_best") == i).alias(f"n{i}") for i in range(len(languages))))
-    counts = counts.withColumn("_domain", F.regexp_extract("_host", r"[^.]*\.(.+)$", 1))
+    counts = cut_lineage(counts.withColumn("_domain", F.regexp_extract("_host", r"[^.]*\.(.+)$", 1)))  # texts are scored once
 
     def smoothed(rows: DataFrame, own: str, over: str) -> DataFrame:
         total = reduce(add, (F.col(f"{own}{i}") for i in range(len(languages))))

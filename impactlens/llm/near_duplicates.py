@@ -129,6 +129,10 @@ def _estimate(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(((left == right).mean(axis=1) - 1 / 256) / (1 - 1 / 256))
 
 
+# Spark would otherwise compute a filtered estimate twice, with two Python workers for each task.
+_estimate = _estimate.asNondeterministic()
+
+
 @F.arrow_udf(DoubleType())
 def _exact(a: pa.Array, b: pa.Array) -> pa.Array:
     # Whole batches of texts as Python strings would take several times the memory.

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from impactlens.workspace import run_folder
 
+#: Kinds with a strict pattern; secrets (keys, tokens and passwords) are only proposed.
 KINDS = ("email", "ip", "card", "phone")
+SECRET = "secret"
 
 #: Possessive quantifiers and lookbehinds keep long texts from slow or deep backtracking.
 STRICT = {
@@ -30,22 +32,29 @@ STRICT = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-#: Written-out addresses, version 6 addresses, numbers with a wrong check digit, national numbers.
+#: Written-out addresses, version 6 addresses, numbers with a wrong check digit, national numbers,
+#: and long words that mix letters with digits.
 LOOSE = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?(?:\(at\)|\[at\])\x20?[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])",
     "card": r"(?<![0-9A-Za-z])(?:[0-9]{14,19}+|[0-9]{4}(?:[\x20.-][0-9]{4}){3})(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z+])(?:\([0-9]{2,4}\)\x20?|[0-9]{2,4}[\x20.-])[0-9]{3,4}[\x20.-][0-9]{3,4}(?![0-9A-Za-z])",
+    SECRET: r"(?<![0-9A-Za-z_-])(?=[A-Za-z_-]{0,64}+[0-9])(?=[0-9_-]{0,64}+[A-Za-z])[0-9A-Za-z_-]{20,512}+(?![0-9A-Za-z_-])",
 }
 
-#: Top-level domains, private and loopback networks, card issuers' first digits, country codes.
+#: Top-level domains, private and loopback networks, card issuers' first digits, country codes, and
+#: digests or prefixes by which services mark their keys.
 KNOWN = {
     "email": r"\.(?:com|de|edu|es|eu|fr|gov|info|net|org|uk)$",
     "ip": r"^(?:10\.|127\.|172\.(?:1[6-9]|2[0-9]|3[01])\.|192\.168\.|fe80:|2001:)",
     "card": r"^[3-6]",
     "phone": r"^\+(?:1|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|7|8[1246]|9[0-58])",
+    SECRET: r"^(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{64}|AKIA[0-9A-Z]{16}|gh[oprsu]_.*|sk[_-].*|xox[abp]-.*)$",
 }
 
+#: What stands before a secret's value, as in `api_key: "` or `password=`.
+NAMED = r"(?i)(?:token|secret|key|passw(?:or)?d|pwd)[\x22']?\s{0,3}[:=]\s{0,3}[\x22']?$"
+
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 SPAN = "array<struct<kind:string,start:int,end:int,found:string,strict:boolean>>"
 
@@ -101,7 +110,7 @@ def _spans(text: Column, patterns: dict[str, str], strict: bool) -> Column:
             ),
         )
 
-    return F.when(text.rlike(r"[0-9@]|[\(\[]at[\)\]]|:[0-9A-Fa-f]{1,4}:"), F.concat(*map(of_kind, KINDS))).otherwise(F.array().cast(SPAN))
+    return F.when(text.rlike(r"[0-9@]|[\(\[]at[\)\]]|:[0-9A-Fa-f]{1,4}:"), F.concat(*map(of_kind, patterns))).otherwise(F.array().cast(SPAN))
 
 
 def _with_candidates(docs: DataFrame) -> DataFrame:
@@ -123,17 +132,24 @@ def _features(text: Column, span: Column) -> dict[str, Column]:
     def kind_of(char: Column) -> Column:
         return F.when(char.rlike(r"^\s?$"), "space").when(char.rlike(r"^[\p{L}\p{N}_]"), "word").otherwise("mark")
 
-    return {"before": kind_of(before), "after": kind_of(after), "size": F.floor(F.length(span["found"]) / 8).cast("string")}
+    start = F.greatest(span["start"] - 24, F.lit(0))
+    named = (span["kind"] == SECRET) & F.substring(text, start + 1, span["start"] - start).rlike(NAMED)
+    return {
+        "before": F.when(named, "name").otherwise(kind_of(before)),
+        "after": kind_of(after),
+        "size": F.floor(F.length(span["found"]) / 8).cast("string"),
+    }
 
 
 def _votes(span: Column, features: dict[str, Column]) -> dict[str, Column]:
     """1 for personal data, 0 against it, null where a labeler abstains."""
-    known = reduce(add, (F.when(span["kind"] == kind, span["found"].rlike(KNOWN[kind]).cast("int")).otherwise(0) for kind in KINDS))
+    known = reduce(add, (F.when(span["kind"] == kind, span["found"].rlike(KNOWN[kind]).cast("int")).otherwise(0) for kind in KNOWN))
     glued = (features["before"] == "word") | (features["after"] == "word")
     return {
-        "by_pattern": F.when(span["strict"], 1),
-        "by_list": F.when(known == 1, 1),
-        "by_context": F.when(glued, 0).when(features["before"] == "space", 1),
+        # A card number that only the loose pattern finds has a wrong check digit.
+        "by_pattern": F.when(span["strict"], 1).when(span["kind"] == "card", 0),
+        "by_list": known,
+        "by_context": F.when(span["kind"] == SECRET, (features["before"] == "name").cast("int")).when(glued, 0).when(features["before"] == "space", 1),
     }
 
 
@@ -194,7 +210,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         features = _features(F.coalesce("text", F.lit("")), span)
         return F.concat_ws(":", span["kind"], *features.values()).isin(taken)
 
-    order = F.array(*map(F.lit, KINDS))
+    order = F.array(*map(F.lit, (*KINDS, SECRET)))
     spans = F.transform(
         F.concat("_strict", F.filter("_loose", accepted)),
         lambda span: F.struct(span["start"].alias("start"), F.array_position(order, span["kind"]).alias("rank"), span.alias("span")),
@@ -240,7 +256,8 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
 
 def personal_data_digest(docs: DataFrame) -> DataFrame:
     """A row for each document: doc_id, the number of strict spans of each kind, a SHA-256 of
-    the strict spans (`kind:start:end`, comma-joined), and all spans written in that form."""
+    the strict spans (`kind:start:end`, comma-joined), all spans written in that form, and the number
+    of secrets among them."""
     found = find_personal_data(docs.select("doc_id", "text"))
     strict = F.filter("personal_data", lambda span: span["strict"])
 
@@ -250,4 +267,6 @@ def personal_data_digest(docs: DataFrame) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(strict, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return found.select("doc_id", *map(count, KINDS), F.sha2(written(strict), 256).alias("base_sha256"), written(F.col("personal_data")).alias("spans"))
+    secrets = F.size(F.filter("personal_data", lambda span: span["kind"] == SECRET)).cast("long").alias("n_secret")
+    digest = F.sha2(written(strict), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, KINDS), digest, written(F.col("personal_data")).alias("spans"), secrets)

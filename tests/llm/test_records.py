@@ -154,3 +154,14 @@ def test_declared_language_decides_on_short_texts(spark, data_dir):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("source", F.lit(None).cast("string"))
     found = language.identify_languages(docs, model, "lang", "source").collect()
     assert {row.doc_id: row.language for row in found} == {1: "de", 2: "fr", 3: None, 4: None}
+
+
+def test_secrets_are_proposed_and_judged_by_their_names(spark):
+    # Credentials made up for this test.
+    secrets = [f"{'0123456789abcdef' * 3}"[i : i + 32] for i in range(12)]
+    texts = [f'set api_key = "{secret}" here' for secret in secrets] + [f"see page{'x1' * 12}{i} there" for i in range(12)] + ["plain words", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {row.doc_id: (row.n_secret, row.spans) for row in personal_data.personal_data_digest(docs).collect()}
+    assert all(rows[i] == (1, "secret:15:47") for i in range(12))
+    assert all(rows[i] == (0, "") for i in range(12, 26))
+    assert personal_data.redact_personal_data(docs).where("doc_id = 3").first().text == 'set api_key = "[SECRET]" here'
