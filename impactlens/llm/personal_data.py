@@ -12,6 +12,7 @@ model is fitted on a table of a few hundred counts, whatever the size of the cor
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
@@ -56,23 +57,60 @@ KNOWN = {
 NAMED = r"(?i)(?:token|secret|key|passw(?:or)?d|pwd)[\x22']?\s{0,3}[:=]\s{0,3}[\x22']?$"
 
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-SPAN = "array<struct<kind:string,start:int,end:int,found:string,strict:boolean>>"
+SPAN = "struct<start:int,rank:int,end:int,kind:string,found:string,strict:boolean>"
+
+#: Texts are cut into pieces of so many characters and lists of spans into blocks of so many
+#: entries, so that the time for a text grows in proportion to its length and its spans.
+PIECE, BLOCK = 1024, 256
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of `value`, which is computed once, also where lambdas in `body` use it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _scan(items: Column, start: Column, made: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Passes a running number through `items`: `step` takes it and an item, and gives the
+    next number and what the item becomes, of type `made`."""
+
+    def run(state: Column, item: Column) -> Column:
+        number, result = step(state["at"], item)
+        return F.struct(number.alias("at"), F.array_append(state["out"], result).alias("out"))
+
+    def run_block(state: Column, block: Column) -> Column:
+        begin = F.struct(state["at"].alias("at"), F.array().cast(f"array<{made}>").alias("out"))
+        done = F.aggregate(block, begin, run)
+        return _let(done, lambda done: F.struct(done["at"].alias("at"), F.array_append(state["out"], done["out"]).alias("out")))
+
+    def in_blocks(items: Column) -> Column:
+        last = F.floor((F.size(items) - 1) / BLOCK).cast("int")
+        numbers = F.sequence(F.lit(0), F.greatest(last, F.lit(0)))
+        return F.transform(numbers, lambda block: F.slice(items, block * BLOCK + 1, F.lit(BLOCK)))
+
+    begin = F.struct(start.alias("at"), F.array().cast(f"array<array<{made}>>").alias("out"))
+    return F.aggregate(_let(items, in_blocks), begin, run_block, lambda state: F.flatten(state["out"]))
+
+
+def _pieces(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), 0)
+
+
+def _part(pieces: Column, start: Column, end: Column) -> Column:
+    """The characters from `start` up to `end` of a text in pieces."""
+    first, last = ((place / PIECE).cast("int") for place in (start, end))
+    return F.substring(F.array_join(F.slice(pieces, first + 1, last - first + 1), ""), start % PIECE + 1, end - start)
 
 
 def _matches(text: Column, pattern: str) -> Column:
     """Start and text of all matches. What lies between them gives their places."""
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), 0)
     steps = F.zip_with(between, found, lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,found:string>>").alias("out"))
-    return F.aggregate(
-        F.filter(steps, lambda step: step["match"].isNotNull()),
-        start,
-        lambda state, step: F.struct(
-            (state["at"] + step["gap"] + F.length(step["match"])).alias("at"),
-            F.array_append(state["out"], F.struct((state["at"] + step["gap"]).alias("start"), step["match"].alias("found"))).alias("out"),
-        ),
-        lambda state: state["out"],
-    )
+
+    def place(at: Column, step: Column) -> tuple[Column, Column]:
+        start = at + step["gap"]
+        return start + F.length(step["match"]), F.struct(start.alias("start"), step["match"].alias("found"))
+
+    return _scan(F.filter(steps, lambda step: step["match"].isNotNull()), F.lit(0), "struct<start:int,found:string>", place)
 
 
 def _digits(found: Column) -> Column:
@@ -102,41 +140,62 @@ def _spans(text: Column, patterns: dict[str, str], strict: bool) -> Column:
         return F.transform(
             kept,
             lambda match: F.struct(
-                F.lit(kind).alias("kind"),
                 match["start"].alias("start"),
+                F.lit((*KINDS, SECRET).index(kind)).alias("rank"),
                 (match["start"] + F.length(match["found"])).alias("end"),
+                F.lit(kind).alias("kind"),
                 match["found"].alias("found"),
                 F.lit(strict).alias("strict"),
             ),
         )
 
-    return F.when(text.rlike(r"[0-9@]|[\(\[]at[\)\]]|:[0-9A-Fa-f]{1,4}:"), F.concat(*map(of_kind, patterns))).otherwise(F.array().cast(SPAN))
+    return F.concat(*map(of_kind, patterns))
+
+
+def _without_covered(spans: Column) -> Column:
+    """Strict spans, and loose ones that overlap none of them, by start and kind."""
+
+    def after_strict(end: Column, span: Column) -> tuple[Column, Column]:
+        kept = F.when(span["strict"] | (end <= span["start"]), span)
+        return F.when(span["strict"], F.greatest(end, span["end"])).otherwise(end), kept
 
+    def before_strict(start: Column, span: Column) -> tuple[Column, Column]:
+        kept = F.when(span["strict"] | (start >= span["end"]), span)
+        return F.when(span["strict"], span["start"]).otherwise(start), kept
 
-def _with_candidates(docs: DataFrame) -> DataFrame:
-    """Adds `_strict` spans and `_loose` ones that overlap none of them."""
-    text = F.coalesce("text", F.lit(""))
-    docs = docs.withColumn("_strict", _spans(text, STRICT, True)).withColumn("_loose", _spans(text, LOOSE, False))
+    onwards = F.array_compact(_scan(F.array_sort(spans), F.lit(0), SPAN, after_strict))
+    return F.reverse(F.array_compact(_scan(F.reverse(onwards), F.lit(2**31 - 1), SPAN, before_strict)))
 
-    def apart(span: Column) -> Column:
-        return ~F.exists("_strict", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
 
-    return docs.withColumn("_loose", F.filter("_loose", apart))
+def _candidates(text: Column) -> Column:
+    """Strict spans and the loose ones apart from them, each with the characters around it."""
 
+    def with_surroundings(spans: Column, pieces: Column) -> Column:
+        return F.transform(
+            spans,
+            lambda span: F.struct(
+                span.alias("span"),
+                _part(pieces, F.greatest(span["start"] - 24, F.lit(0)), span["start"]).alias("before"),
+                _part(pieces, span["end"], span["end"] + 1).alias("after"),
+            ),
+        )
 
-def _features(text: Column, span: Column) -> dict[str, Column]:
+    none = F.array().cast(f"array<struct<span:{SPAN},before:string,after:string>>")
+    spans = _without_covered(F.concat(_spans(text, STRICT, True), _spans(text, LOOSE, False)))
+    placed = _let(spans, lambda spans: F.when(F.size(spans) > 0, _let(_pieces(text), lambda pieces: with_surroundings(spans, pieces))))
+    return F.coalesce(F.when(text.rlike(r"[0-9@]|[\(\[]at[\)\]]|:[0-9A-Fa-f]{1,4}:"), placed), none)
+
+
+def _features(candidate: Column) -> dict[str, Column]:
     """What the classifier sees: the characters beside the span, and its length."""
-    before = F.when(span["start"] > 0, F.substring(text, span["start"], F.lit(1))).otherwise(" ")
-    after = F.substring(text, span["end"] + 1, F.lit(1))
 
     def kind_of(char: Column) -> Column:
         return F.when(char.rlike(r"^\s?$"), "space").when(char.rlike(r"^[\p{L}\p{N}_]"), "word").otherwise("mark")
 
-    start = F.greatest(span["start"] - 24, F.lit(0))
-    named = (span["kind"] == SECRET) & F.substring(text, start + 1, span["start"] - start).rlike(NAMED)
+    span, before = candidate["span"], candidate["before"]
     return {
-        "before": F.when(named, "name").otherwise(kind_of(before)),
-        "after": kind_of(after),
+        "before": F.when((span["kind"] == SECRET) & before.rlike(NAMED), "name").otherwise(kind_of(F.substring(before, -1, 1))),
+        "after": kind_of(candidate["after"]),
         "size": F.floor(F.length(span["found"]) / 8).cast("string"),
     }
 
@@ -156,12 +215,11 @@ def _votes(span: Column, features: dict[str, Column]) -> dict[str, Column]:
 def fit_span_classifier(docs: DataFrame, rounds: int = 10) -> list[str]:
     """The combinations of kind and features that the classifier takes for personal data,
     as `kind:before:after:size`. Without any spans there are none."""
-    text = F.coalesce("text", F.lit(""))
-    spans = _with_candidates(docs.select("text")).select("text", F.explode(F.concat("_strict", "_loose")).alias("span"))
-    features = _features(text, F.col("span"))
-    votes = _votes(F.col("span"), features)
+    spans = docs.select(F.explode(_candidates(F.coalesce("text", F.lit("")))).alias("candidate"))
+    features = _features(F.col("candidate"))
+    votes = _votes(F.col("candidate.span"), features)
     folder = f"{run_folder(docs.sparkSession, 'personal-data')}/votes"
-    spans.select(F.col("span.kind").alias("kind"), *(column.alias(name) for name, column in (votes | features).items())).groupBy(
+    spans.select(F.col("candidate.span.kind").alias("kind"), *(column.alias(name) for name, column in (votes | features).items())).groupBy(
         "kind", *votes, *features
     ).agg(F.count("*").alias("n")).write.parquet(folder)
     table = docs.sparkSession.read.parquet(folder)
@@ -198,60 +256,50 @@ def fit_span_classifier(docs: DataFrame, rounds: int = 10) -> list[str]:
     return sorted(row["key"] for row in taken.collect())
 
 
+def _found_spans(docs: DataFrame) -> Column:
+    """The spans of each text that count as personal data."""
+    taken = fit_span_classifier(docs)
+
+    def accepted(candidate: Column) -> Column:
+        return candidate["span"]["strict"] | F.concat_ws(":", candidate["span"]["kind"], *_features(candidate).values()).isin(taken)
+
+    return F.transform(
+        F.filter(_candidates(F.coalesce("text", F.lit(""))), accepted),
+        lambda candidate: F.struct(*(candidate["span"][name].alias(name) for name in ("kind", "start", "end", "found", "strict"))),
+    )
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Adds `personal_data`: the spans of each text by start and kind, as kind, start and end
     (code points, end exclusive), the text found, and whether a strict pattern found it.
 
     A null or empty text has none. A column of that name is replaced; `docs` needs text.
     """
-    taken = fit_span_classifier(docs)
-
-    def accepted(span: Column) -> Column:
-        features = _features(F.coalesce("text", F.lit("")), span)
-        return F.concat_ws(":", span["kind"], *features.values()).isin(taken)
-
-    order = F.array(*map(F.lit, (*KINDS, SECRET)))
-    spans = F.transform(
-        F.concat("_strict", F.filter("_loose", accepted)),
-        lambda span: F.struct(span["start"].alias("start"), F.array_position(order, span["kind"]).alias("rank"), span.alias("span")),
-    )
-    return (
-        _with_candidates(docs)
-        .withColumn("personal_data", F.transform(F.array_sort(spans), lambda placed: placed["span"]))
-        .drop("_strict", "_loose")
-    )
+    return docs.withColumn("personal_data", _found_spans(docs))
 
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """Replaces every span by its kind in brackets, as in `[EMAIL]`, and returns the columns
     of `docs`. Overlapping spans become one mark. `n_chars`, where present, is updated."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    text = F.col("text")
-    redacted = F.aggregate(
-        "personal_data",
-        start,
-        lambda state, span: F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(
-                span["start"] >= state["at"],
-                F.concat(
-                    state["out"],
-                    F.substring(text, state["at"] + 1, span["start"] - state["at"]),
-                    F.lit("["),
-                    F.upper(span["kind"]),
-                    F.lit("]"),
-                ),
-            )
-            .otherwise(state["out"])
-            .alias("out"),
-        ),
-        lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))),
-    )
-    found = find_personal_data(docs)
-    found = found.withColumn("text", F.when(F.size("personal_data") > 0, redacted).otherwise(text))
+
+    def redacted(spans: Column, pieces: Column) -> Column:
+        def mark(at: Column, span: Column) -> tuple[Column, Column]:
+            marked = F.concat(_part(pieces, at, span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.greatest(at, span["end"]), F.when(span["start"] >= at, marked).otherwise("")
+
+        end = F.array_max(F.transform(spans, lambda span: span["end"]))
+        rest = _part(pieces, end, F.length("text"))
+        return F.array_join(F.array_append(_scan(spans, F.lit(0), "string", mark), rest), "")
+
+    def redacted_if_any(spans: Column) -> Column:
+        return F.when(F.size(spans) > 0, _let(_pieces(F.col("text")), lambda pieces: redacted(spans, pieces))).otherwise(F.col("text"))
+
+    name = "redacted_" + "_".join(docs.columns)  # no column of `docs` is called so
+    done = docs.withColumn(name, _let(_found_spans(docs), redacted_if_any))
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(F.size("personal_data") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return found.select(*docs.columns)
+        length = F.when(F.col(name) != F.col("text"), F.length(name).cast("long"))
+        done = done.withColumn("n_chars", F.coalesce(length, "n_chars"))
+    return done.withColumn("text", F.col(name)).select(*docs.columns)
 
 
 def personal_data_digest(docs: DataFrame) -> DataFrame:
