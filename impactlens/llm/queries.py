@@ -30,10 +30,10 @@ SHARDS = 24
 
 #: Hosts and paths that are always blocked or allowed.
 URL_RULES = (
-    url_rules.prefix_rule("block", "net/"),
-    url_rules.prefix_rule("allow", "example.net/en/"),
-    url_rules.prefix_rule("block", "example.com/de/"),
-    url_rules.prefix_rule("allow", "org/fr/"),
+    ("block", "net/"),
+    ("allow", "example.net/en/"),
+    ("block", "example.com/de/"),
+    ("allow", "org/fr/"),
 )
 
 
@@ -88,7 +88,9 @@ def write_token_records(spark: SparkSession, root: str) -> DataFrame:
 
 def judge_page_urls(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is allowed, by fixed rules for hosts and by words of spam."""
-    rules = [*URL_RULES, *(url_rules.word_rule("block", word) for word in url_rules.SPAM_WORDS)]
+    prefixes = url_rules.listed(spark, "prefix", URL_RULES)
+    words = url_rules.listed(spark, "word", [("block", word) for word in url_rules.SPAM_WORDS])
+    rules = url_rules.prefix_rules(prefixes).unionByName(url_rules.word_rules(words))
     pages = read_table(spark, root, "pages").select("page_id", "url")
     return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 

@@ -60,6 +60,17 @@ def test_strict_spans_match_plain_patterns(spark):
         assert [(span.kind, span.start, span.end) for span in row.personal_data if span.strict] == strict_spans(row.text)
 
 
+def test_texts_of_many_spans_and_own_column_of_spans(spark):
+    """Addresses made up for this test, over several blocks of spans and pieces of text."""
+    text = "é a@b.cd, 10.0.0.1; " * 700
+    docs = spark.createDataFrame([(text, 7), ("clean", 8)], "text string, personal_data long")
+    rows = personal_data.redact_personal_data(docs).collect()
+    assert sorted(map(tuple, rows)) == [("clean", 8), ("é [EMAIL], [IP]; " * 700, 7)]
+    found = personal_data.find_personal_data(docs).where("text != 'clean'").first().personal_data
+    assert [(span.kind, span.start, span.end) for span in found if span.strict] == strict_spans(text)
+    assert all(text[span.start : span.end] == span.found for span in found)
+
+
 def test_redaction_keeps_other_text(spark):
     docs = spark.createDataFrame([(1, "to x@y.zz, 10.0.0.1!", 20), (2, "clean", 5), (3, None, None)], "doc_id long, text string, n_chars long")
     rows = {row.doc_id: (row.text, row.n_chars) for row in personal_data.redact_personal_data(docs).collect()}
@@ -117,18 +128,21 @@ def test_weights_share_out_keys(spark):
     assert set(counts) == {0, 1} and 0.7 < counts[1] / 8000 < 0.8
 
 
+def _url_rules(spark, prefixes, words):
+    prefixes = spark.createDataFrame(prefixes, "verdict string, prefix string")
+    words = spark.createDataFrame(words, "verdict string, word string")
+    return url_rules.prefix_rules(prefixes).unionByName(url_rules.word_rules(words))
+
+
 def test_urls_are_judged_by_the_longest_rule(spark):
-    rules = [
-        url_rules.prefix_rule("block", "net/"),
-        url_rules.prefix_rule("allow", "example.net/en/"),
-        url_rules.word_rule("block", "casino"),
-    ]
+    rules = _url_rules(spark, [("block", "net/"), ("allow", "example.net/en/")], [("block", "casino")])
     cases = {
         "http://A.Example.NET/en/1?x": ("a.example.net", "/en/1", "example.net/en/", "allow"),
         "http://example.net/de/": ("example.net", "/de/", "net/", "block"),
         "http://example.net": ("example.net", "", None, "allow"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "x://casino-x.org/#net/": ("casino-x.org", "/", None, "block"),
+        "http://x.org/Casino/": ("x.org", "/Casino/", None, "block"),
         "http://casinos.org/": ("casinos.org", "/", None, "allow"),
         "no scheme.net/": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
@@ -137,6 +151,32 @@ def test_urls_are_judged_by_the_longest_rule(spark):
     rows = url_rules.judge_urls(urls, rules).collect()
     assert len(rows) == 2 * len(cases)
     assert all((row.host, row.path, row.rule, row.verdict) == cases[row.url] for row in rows)
+    assert url_rules.judge_urls(urls.limit(0), rules).collect() == []
+    assert {row.verdict for row in url_rules.judge_urls(urls, rules.limit(0), "block").collect()} == {"block"}
+
+
+def test_long_rule_lists_match_as_if_every_rule_were_tried(spark, data_dir):
+    """Rules made up for this test: 50,000 that fit nothing, among some that do."""
+    urls = spark.read.parquet(f"{data_dir}/odd/pages.parquet").select("url")
+    hosts = ["com/", "net/", "example.org/", "example.com/de/", "org/fr/", "example.net/en/a+b\\E/"]
+    listed = [("allow" if i % 2 else "block", host) for i, host in enumerate(hosts)]
+    rules = _url_rules(spark, [*listed, *(("block", f"host{i}.example.com/x/") for i in range(50_000))], [("block", "page")])
+
+    def expected(url):
+        match = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url or "")
+        host, path = (match[1].lower(), match[2]) if match else ("", "")
+        fitting = [
+            (len(rule), verdict == "block", rule, verdict)
+            for verdict, rule in listed
+            if f".{host}".endswith("." + rule.split("/", 1)[0]) and path.startswith("/" + rule.split("/", 1)[1])
+        ]
+        if fitting:
+            return max(fitting)[2:]
+        return None, "block" if re.search(r"(?i)(?<![A-Za-z0-9])page(?![A-Za-z0-9])", host + path) else "allow"
+
+    rows = url_rules.judge_urls(urls, rules).collect()
+    assert len(rows) == urls.count() and len({row.rule for row in rows}) > 2
+    assert all((row.rule, row.verdict) == expected(row.url) for row in rows)
 
 
 def test_languages_of_held_out_documents(spark, data_dir, no_docs):
