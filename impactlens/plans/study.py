@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impactlens.operators import baselines, calendar as cal, comparison, deletions, kinds, panel, signed_rank, terms
+from impactlens.operators import baselines, calendar as cal, comparison, deletions, kinds, panel, signed_rank, synthetic, terms
 from impactlens.operators.discoveries import false_discoveries
 from impactlens.operators.resampling import ratio_interval
 from impactlens.operators.calendar import RELEASE_KEYS
@@ -92,6 +92,11 @@ def control_group_comparison(spark: SparkSession, root: str) -> DataFrame:
     return baselines.against_controls(inputs.rollup(spark, root, shared=True), inputs.calendar(spark, root))
 
 
+def release_synthetic_control(spark: SparkSession, root: str) -> DataFrame:
+    """The year from each release on against a mix of other communities that took the same course before."""
+    return synthetic.against_synthetic_control(inputs.rollup(spark, root, shared=True), inputs.calendar(spark, root))
+
+
 def release_event_curve(spark: SparkSession, root: str) -> DataFrame:
     """How activity typically runs from a year before a release to a year after it."""
     return baselines.event_curve(inputs.rollup(spark, root, shared=True), inputs.calendar(spark, root))
