@@ -15,6 +15,9 @@ from impactlens.functions.activity import active_author
 from impactlens.operators.latest import latest_versions
 from impactlens.workspace import cut_lineage
 
+#: Authors who share a label are spread over so many keys when they look up the label's own label.
+SPREAD = 16
+
 DONE, PENDING, BROKEN = "done", "pending", "broken"
 
 
@@ -121,6 +124,21 @@ def reply_edges(posts: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def _labels_of_labels(labels: DataFrame) -> DataFrame:
+    """Each author takes the label of the author whose name is its label.
+
+    Most authors may share one label. Only labels that have moved on are looked up, and each
+    is offered under several keys, over which the authors that hold it are spread.
+    """
+    in_use = labels.select(F.col("label").alias("author")).distinct()
+    moved = labels.where(F.col("label") != F.col("author")).join(in_use, "author", "left_semi")
+    offers = moved.select(
+        F.col("author").alias("label"), F.col("label").alias("next"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
+    )
+    spread = labels.withColumn("part", F.pmod(F.xxhash64("author"), F.lit(SPREAD)).cast("int"))
+    return spread.join(offers, ["label", "part"], "left").select("author", F.least("label", F.coalesce("next", "label")).alias("label"))
+
+
 def author_components(posts: DataFrame, replies: DataFrame) -> DataFrame:
     """(author, component): component is the smallest name in the author's component.
 
@@ -147,11 +165,7 @@ def author_components(posts: DataFrame, replies: DataFrame) -> DataFrame:
         lowered = labels.join(offered, labels.author == offered.dst, "left").select(
             "author", F.least("label", F.coalesce("offer", "label")).alias("label")
         )
-        hop = lowered.select(F.col("author").alias("h_author"), F.col("label").alias("h_label"))
-        shortcut = lowered.join(hop, lowered.label == hop.h_author, "left").select(
-            "author", F.least("label", F.coalesce("h_label", "label")).alias("label")
-        )
-        nxt = cut_lineage(shortcut)
+        nxt = cut_lineage(_labels_of_labels(cut_lineage(lowered)))
         changed = cut_lineage(
             nxt.join(labels.withColumnRenamed("label", "old"), "author")
             .where(F.col("label") != F.col("old"))

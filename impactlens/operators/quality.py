@@ -132,7 +132,9 @@ def validate_releases(releases: DataFrame, posts: DataFrame, replies: DataFrame)
 
 def duplicate_versions(df: DataFrame, source: str) -> DataFrame:
     """rows, null_id_rows, distinct_ids, repeated_rows, multi_version_ids of one table."""
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # Equal rows have equal digests, which are far smaller to shuffle than rows with their texts.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*df.columns)), 256))
+    whole = df.groupBy("id", digest.alias("row")).agg(F.count(F.lit(1)).alias("copies"))
     per_id = whole.groupBy("id").agg(
         F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("rows")
     )

@@ -103,3 +103,16 @@ def test_components_match_union_find(spark, data_dir):
     want = union_find_components(nodes, edges)
     got = {r["author"]: r["component"] for r in activity.author_reply_components(spark, root).collect()}
     assert got == want
+
+
+def test_most_authors_in_one_component(spark):
+    """One made-up author answers nearly everyone; a chain of others hangs on one of them."""
+    posts = [(f"p{i}", f"fan{i:04}") for i in range(600)]
+    replies = [(f"r{i}", f"t3_p{i}", "zed") for i in range(600)] + [("c0", "t3_p7", "chain0")]
+    replies += [(f"c{i}", f"t1_c{i - 1}", f"chain{i}") for i in range(1, 40)] + [("x", "t3_none", "alone")]
+    got = graphs.author_components(
+        spark.createDataFrame(posts, "id string, author string"),
+        spark.createDataFrame(replies, "id string, parent_id string, author string"),
+    )
+    sizes = {row.component: row["count"] for row in got.groupBy("component").count().collect()}
+    assert sizes == {"alone": 1, "chain0": 641}
