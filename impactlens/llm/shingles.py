@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
 #: Words in a shingle.
 WORDS = 5
+#: Texts are hashed in parts of about so many characters, as hashing takes some forty bytes for each.
+PART = 1_000_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -37,6 +40,14 @@ def piece_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> n
 def word_shingles(texts: list[str | None], words: int = WORDS) -> Shingles:
     """Shingles of all texts, in lower case and split at white space. A text with fewer
     words than a shingle has none."""
+    part = np.cumsum([len(text or "") for text in texts]) // PART
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    found = [_shingles_of_part(texts[start:end], words) for start, end in pairwise(edges)]
+    owners = [some.owners + start for some, start in zip(found, edges, strict=False)]
+    return Shingles(len(texts), *map(np.concatenate, (owners, [some.hashes for some in found], [some.counts for some in found])))
+
+
+def _shingles_of_part(texts: list[str | None], words: int) -> Shingles:
     parts = [(text or "").lower().split() for text in texts]
     sizes = np.array([len(part) for part in parts], dtype=np.int64)
     whole = " ".join([" ".join(part) for part in parts if part]).encode()
