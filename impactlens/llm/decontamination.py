@@ -3,14 +3,16 @@
 Every item is compared with stretches of a document as long as the item itself, or with the
 whole document where that is shorter. Both get a SimHash of their five-word runs, and
 fingerprints within `RADIUS` bits are found by an index over blocks of bits: of one block more
-than the radius, at least one must agree. The exact weighted similarity of the runs then decides.
+than the radius, at least one must agree. Short blocks agree by chance in most pairs, so the index
+also holds each item's rarest runs, of which an alike stretch has at least one. The exact weighted
+similarity of the runs then decides.
 
 All work is done by DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from impactlens.llm.keys import text_key
@@ -18,8 +20,10 @@ from impactlens.workspace import checked_broadcast, run_folder
 
 #: Words in a run (shingle).
 WORDS = 5
+#: Benchmarks of up to so many different runs are broadcast: 12 bytes each, under 200 MB as a hash table.
+BROADCAST_RUNS = 2_000_000
 #: Fingerprints have four fields of 15 bits. While bits are counted, a field holds the count
-#: of one bit, so windows may have up to 16,383 runs.
+#: of one bit, so only windows of up to 16,383 runs get one. Longer ones all have the fingerprint 0.
 FIELD, FIELDS = 15, 4
 BITS = FIELD * FIELDS
 FIELD_MASK = sum(1 << (FIELD * field) for field in range(FIELDS))
@@ -47,14 +51,15 @@ def _counts(runs: Column, bit: int) -> Column:
     return F.aggregate(runs, zero, lambda total, run: total + F.shiftrightunsigned(run, bit).bitwiseAND(F.lit(FIELD_MASK)))
 
 
-def _simhash(runs: Column) -> Column:
-    """SimHash of an array of hashes: each bit is what most of them have there."""
+def _simhash(runs: Column, words: Column) -> Column:
+    """SimHash of an array of hashes: each bit is what most of them have there. It is 0 for
+    items of too many `words`, and for all that is compared with them."""
     bias = F.lit((1 << (FIELD - 1)) - 1) - F.floor(F.size(runs) / 2)  # lifts majorities into the field's top bit
     fingerprint = F.lit(0).cast("long")
     for bit in range(FIELD):
         top = (_counts(runs, bit) + bias * F.lit(FIELD_MASK)).bitwiseAND(F.lit(FIELD_MASK << (FIELD - 1)))
         fingerprint = fingerprint.bitwiseOR(F.shiftrightunsigned(top, FIELD - 1 - bit))
-    return fingerprint
+    return F.when(words - WORDS + 1 < 1 << (FIELD - 1), fingerprint).otherwise(0)
 
 
 def _similarity(a: str, b: str) -> Column:
@@ -74,9 +79,22 @@ def _block(fingerprint: Column, block: int) -> Column:
     return F.shiftrightunsigned(fingerprint, WIDTH * block).bitwiseAND(F.lit((1 << WIDTH) - 1))
 
 
-def _near_items(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """Joins windows with the items of their size whose fingerprints (`print` and `item_print`)
-    lie within `RADIUS` bits; each such pair comes out once."""
+def _rarest_runs(items: DataFrame, threshold: float) -> DataFrame:
+    """Of each item so many of its runs, rarest in the benchmark first, that a text without
+    any of them is less than `threshold` similar: words, run and item_key."""
+    runs = items.dropDuplicates(["item_key"]).select("item_key", "words", F.explode("item_runs").alias("run"))
+    common = runs.groupBy("words", "run").agg(F.count("*").alias("times"))
+    place = F.row_number().over(Window.partitionBy("item_key").orderBy("times", "run"))
+    missing = F.floor((1 - threshold) * (F.col("words") - WORDS + 1) + 1e-6)
+    ranked = runs.join(common, ["words", "run"]).withColumn("place", place)
+    return ranked.where(F.col("place") <= missing + 1).select("words", "run", "item_key").distinct()
+
+
+def _near_items(windows: DataFrame, items: DataFrame, rarest: DataFrame) -> DataFrame:
+    """Joins windows with the items of which they hold one of the `rarest` runs and whose
+    fingerprints (`print` and `item_print`) lie within `RADIUS` bits; each such pair comes out once."""
+    window = ["text_key", "words", "start"]
+    met = windows.select(*window, F.explode("runs").alias("run")).join(rarest, ["words", "run"]).select(*window, "item_key").distinct()
 
     def indexed(rows: DataFrame, fingerprint: str) -> DataFrame:
         blocks = F.array(*(_block(F.col(fingerprint), i) for i in range(BLOCKS)))
@@ -85,10 +103,10 @@ def _near_items(windows: DataFrame, items: DataFrame) -> DataFrame:
     apart = F.col("print").bitwiseXOR(F.col("item_print"))
     first = F.coalesce(*(F.when(_block(apart, i) == 0, i) for i in range(BLOCKS)))
     return (
-        indexed(windows, "print")
-        .join(indexed(items, "item_print"), ["words", "block", "value"])
+        indexed(windows.join(met, window), "print")
+        .join(indexed(items, "item_print").drop("words"), ["item_key", "block", "value"])
         .where((F.col("block") == first) & (F.bit_count(apart) <= RADIUS))
-        .drop("block", "value")
+        .drop("item_key", "block", "value")
     )
 
 
@@ -104,26 +122,33 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, threshold: floa
         benchmark.select("item_id", words_of(F.col("text")).alias("in_order"))
         .select("item_id", F.size("in_order").alias("words"), _run_hashes("in_order").alias("item_runs"))
         .where(F.size("item_runs") > 0)
-        .withColumn("item_print", _simhash(F.col("item_runs")))
+        .withColumn("item_key", F.xxhash64("item_runs"))  # ids may be null or repeat
+        .withColumn("item_print", _simhash(F.col("item_runs"), F.col("words")))
         .write.parquet(f"{folder}/items")
     )
     items = spark.read.parquet(f"{folder}/items")
+    _rarest_runs(items, threshold).write.parquet(f"{folder}/rarest")
 
     # A passage as similar as asked for shares most runs with the item. So only windows around
     # runs that occur in items of the window's size can qualify, and only those get a fingerprint.
     sized = items.select(F.explode("item_runs").alias("run"), "words").distinct()
     runs = docs.where("text is not null").select(text_key("text").alias("text_key"), words_of(F.col("text")).alias("in_order"))
     runs = runs.select("text_key", F.posexplode(_run_hashes("in_order")).alias("at", "run"))
-    runs.join(checked_broadcast(sized), "run").select("text_key", "at", "words").distinct().write.parquet(f"{folder}/shared")
+    runs.join(checked_broadcast(sized, BROADCAST_RUNS), "run").select("text_key", "at", "words").distinct().write.parquet(f"{folder}/shared")
+    # A shared run counts in every window that holds it: up from the first such start, down after its own place.
     length = F.col("words") - WORDS + 1
-    starts = F.sequence(F.greatest(F.lit(0), F.col("at") - length + 1), F.col("at"))
+    up = F.struct(F.greatest(F.lit(0), F.col("at") - length + 1).alias("start"), F.lit(1).alias("change"))
+    down = F.struct((F.col("at") + 1).alias("start"), F.lit(-1).alias("change"))
+    in_order = Window.partitionBy("text_key", "words").orderBy("start")
     (
         spark.read.parquet(f"{folder}/shared")
-        .select("text_key", "words", F.explode(starts).alias("start"))
+        .select("text_key", "words", F.inline(F.array(up, down)))
         .groupBy("text_key", "words", "start")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("change").alias("change"))
+        .withColumn("shared", F.sum("change").over(in_order))
+        .withColumn("last", F.lead("start").over(in_order) - 1)
         .where(F.col("shared") >= F.lit(threshold) * length)
-        .select("text_key", "words", "start")
+        .select("text_key", "words", F.explode(F.sequence("start", "last")).alias("start"))
         .write.parquet(f"{folder}/windows")
     )
     windows = spark.read.parquet(f"{folder}/windows")
@@ -141,11 +166,12 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, threshold: floa
         windows.join(texts, "text_key")
         .where((F.col("start") == 0) | (F.col("start") + length <= F.size("runs")))  # a shorter text is one window
         .select("text_key", "words", "start", F.slice("runs", F.col("start") + 1, length).alias("runs"))
-        .withColumn("print", _simhash(F.col("runs")))
+        .withColumn("print", _simhash(F.col("runs"), F.col("words")))
     )
     printed.write.parquet(f"{folder}/prints")  # stored, so that the join's blocks don't compute them anew
     printed = spark.read.parquet(f"{folder}/prints")
-    found = _near_items(printed, items).withColumn("similarity", _similarity("runs", "item_runs")).where(F.col("similarity") >= threshold)
+    near = _near_items(printed, items, spark.read.parquet(f"{folder}/rarest"))
+    found = near.withColumn("similarity", _similarity("runs", "item_runs")).where(F.col("similarity") >= threshold)
     held = (F.size("runs") + WORDS - 1).alias("words")  # fewer than the item's where the text is shorter
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), held)).alias("best")
     return (

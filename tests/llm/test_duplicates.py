@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from impactlens.llm import decontamination, fingerprints, near_duplicates
+from impactlens.llm import decontamination, fingerprints, near_duplicates, shingles
 from impactlens.llm.shingles import pair_similarities, shared_similarities, word_shingles
 
 
@@ -47,6 +47,15 @@ def test_similarities_match_plain_counts(versions):
     assert np.allclose(table, [[similarity(texts[i], texts[j]) for j in others] for i in rows])
 
 
+def test_shingles_do_not_depend_on_the_parts_they_are_hashed_in(versions, monkeypatch):
+    whole = word_shingles(versions)
+    monkeypatch.setattr(shingles, "PART", 50)
+    parts = word_shingles(versions)
+    assert whole.n == parts.n and whole.counts.sum() > 0
+    for name in ("owners", "hashes", "counts"):
+        assert (getattr(whole, name) == getattr(parts, name)).all()
+
+
 def test_signatures_agree_as_often_as_texts_are_alike():
     a = " ".join(f"w{i * i % 173}" for i in range(200))
     b = a.replace("w4 ", "x4 ").replace("w16 ", "x ") + " w1" * 30
@@ -132,6 +141,42 @@ def test_texts_shorter_than_the_item_are_found(spark):
     assert [row.doc_id for row in decontamination.drop_contaminated(docs, items).collect()] == [4]
 
 
+def test_passages_equal_those_of_trying_every_window(spark):
+    draw = random.Random(5)
+    # Made-up questions that share their first words, some asked twice, without an id or with another's.
+    asked = [[*"which of the following statements is true about".split(), *(f"q{draw.randrange(300)}" for _ in range(size))] for size in (12, 12, 12, 20, 31)]
+    asked += [asked[0], [*asked[1][:-1], "other"], ["again"] * 20]
+    items = [(None if i == 3 else i % 6, " ".join(words)) for i, words in enumerate(asked)]
+    texts = [" ".join(asked[3]), None, "", "again " * 50]
+    for _ in range(30):
+        words = [f"w{draw.randrange(300)}" for _ in range(40)]
+        for item in draw.sample(asked, 2):
+            edited = [word if draw.random() > 0.02 else "edit" for word in item]
+            at = draw.randrange(len(words))
+            words[at:at] = edited
+        texts.append(" ".join(words))
+    expected = {}
+    for doc, text in enumerate(texts):
+        words = (text or "").split()
+        for item, question in items:
+            size = len(question.split())
+            for start in range(max(1, len(words) - size + 1)):
+                alike = similarity(" ".join(words[start : start + size]), question)
+                if alike >= 0.8:
+                    expected[doc, item] = max(expected.get((doc, item), (0, 0)), (alike, -start))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.contaminated_documents(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert len(expected) > 30
+    assert {(row.doc_id, row.item_id): (row.similarity, -row.start) for row in found.collect()} == expected
+
+
+def test_items_too_long_for_fingerprints_are_found(spark):
+    item = " ".join(f"b{i}" for i in range(20_000))
+    docs = spark.createDataFrame([(1, "some words before " + item), (2, item[: len(item) // 2])], "doc_id long, text string")
+    found = decontamination.contaminated_documents(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [(row.doc_id, row.start, row.similarity) for row in found.collect()] == [(1, 3, 1.0)]
+
+
 def test_differences_recovers_all_digests():
     draw = np.random.default_rng(2)
     shared = draw.integers(0, 2**63, 500).astype(np.uint64)
