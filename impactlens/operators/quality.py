@@ -50,7 +50,8 @@ def post_rules() -> dict[str, Column]:
         & (F.col("name") != F.concat(F.lit("t3_"), F.col("id"))),
         "created_offset": F.col("created").isNotNull()
         & _valid_created()
-        & ((F.col("created") - created_seconds()) != CREATED_OFFSET_SECONDS),
+        # Valid times beyond 64 bits are never at the expected distance.
+        & F.coalesce(F.try_subtract("created", created_seconds()) != CREATED_OFFSET_SECONDS, F.lit(True)),
     }
 
 

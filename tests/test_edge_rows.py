@@ -13,6 +13,7 @@ from impactlens.functions.dates import epoch_text_seconds, utc_day
 from impactlens.operators.authors import approx_distinct_authors_monthly
 from impactlens.operators.calendar import calendar_from_payloads
 from impactlens.operators.chi_square import chi2_independence
+from impactlens.operators.quality import post_rules
 from impactlens.plans import activity
 from impactlens.sources.archive import is_json_object, parse_lines, quarantine, undeclared_fields
 
@@ -94,3 +95,9 @@ def test_sample_does_not_depend_on_file_splits(spark, data_dir):
         assert sorted(map(str, activity.sampled_release_comparison(spark, root).collect())) == whole
     finally:
         spark.conf.set(split, before)
+
+
+def test_times_beyond_64_bits_count_as_wrongly_offset(spark):
+    rows = [(28_800, "0"), (0, "9" * 30), (-(2**63), "1"), (None, "9" * 30), (1, "junk")]
+    posts = spark.createDataFrame(rows, "created long, created_utc string")
+    assert posts.where(post_rules()["created_offset"]).count() == 2
