@@ -121,7 +121,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, threshold: floa
     (
         benchmark.select("item_id", words_of(F.col("text")).alias("in_order"))
         .select("item_id", F.size("in_order").alias("words"), _run_hashes("in_order").alias("item_runs"))
-        .where(F.size("item_runs") > 0)
+        .where(F.col("words") >= WORDS)  # a filter by runs would split the text again for each of them
         .withColumn("item_key", F.xxhash64("item_runs"))  # ids may be null or repeat
         .withColumn("item_print", _simhash(F.col("item_runs"), F.col("words")))
         .write.parquet(f"{folder}/items")
