@@ -21,16 +21,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-#: Words kept by one encoder; at this many it starts anew. Each takes about 350 bytes, and Python
-#: workers, which serve later stages too, don't give them back.
+#: Words kept by one encoder; beyond this many it drops those it met least. Each takes about 350
+#: bytes, and Python workers, which serve later stages too, don't give them back.
 CACHED_WORDS = 100_000
 
+#: Stands between runs of text that are cut into words together.
+_BREAK = "\n"
+
 
 class _Codes(dict):
     """Numbers words in the order in which they are first asked for, and lists new ones."""
 
-    def __init__(self) -> None:
-        super().__init__()
+    def __init__(self, words: list[str]) -> None:
+        super().__init__(zip(words, range(len(words)), strict=True))
         self.new: list[str] = []
 
     def __missing__(self, word: str) -> int:
@@ -39,6 +42,14 @@ class _Codes(dict):
         return code
 
 
+def _ranges(values: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen ranges of `values` in a row, and where each starts there. Range i ends where
+    i + 1 starts, so there is one start more than ranges, both in `starts` and in the result."""
+    lengths = np.diff(starts)[chosen]
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    return values[np.repeat(starts[chosen] - bounds[:-1], lengths) + np.arange(bounds[-1])], bounds
+
+
 class WordEncoder:
     """Encodes lists of texts to one flat id array and its text offsets."""
 
@@ -63,12 +74,19 @@ class WordEncoder:
         plain = layout | {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": steps}}
         self.word_tokenizer = Tokenizer.from_str(json.dumps(plain))
         self.cached_words = cached_words
-        self._forget()
+        self.codes = _Codes([_BREAK])  # a word without ids
+        self.uses = np.zeros(1, dtype=np.int64)
+        self.ids = np.zeros(0, dtype=np.uint32)
+        self.starts = np.zeros(2, dtype=np.int64)
 
     def _forget(self) -> None:
-        self.codes = _Codes()
-        self.ids = np.zeros(0, dtype=np.uint32)
-        self.starts = np.zeros(1, dtype=np.int64)
+        """Keeps the words met most often, which are the likeliest to come again. Old uses
+        count half, so that words of earlier texts give way in time."""
+        kept = np.append(0, 1 + np.argsort(-self.uses[1:], kind="stable")[: self.cached_words // 2])
+        words = list(self.codes)
+        self.codes = _Codes([words[code] for code in kept.tolist()])
+        self.uses = self.uses[kept] // 2
+        self.ids, self.starts = _ranges(self.ids, self.starts, kept)
 
     def _normal(self, text: str) -> str:
         # Lower-casing in Python differs from the library's only for the final sigma.
@@ -96,8 +114,7 @@ class WordEncoder:
         than texts). `end_id` is put after every text; a null text counts as empty."""
         if len(self.codes) > self.cached_words:
             self._forget()
-        words: list[str] = []
-        counts = np.zeros(len(texts), dtype=np.int64)
+        plain = [""] * len(texts)
         whole: dict[int, np.ndarray] = {}
         for i, text in enumerate(texts):
             if not text:
@@ -105,16 +122,21 @@ class WordEncoder:
             if any(token in text for token in self.special):
                 whole[i] = np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
                 continue
-            found = self.pattern.findall(self._normal(text))
-            counts[i] = len(found)
-            words += found
+            plain[i] = self._normal(text)
+        # No word spans a blank, so what stands between blanks is cut into words once, however often it occurs.
+        runs = pc.ascii_split_whitespace(pa.array(plain, pa.string()))
+        distinct = runs.flatten().dictionary_encode()
+        lines = pa.ListArray.from_arrays([0, len(distinct.dictionary)], distinct.dictionary)
+        words = self.pattern.findall(pc.binary_join(lines, _BREAK)[0].as_py())
         codes = np.fromiter(map(self.codes.__getitem__, words), dtype=np.int64, count=len(words))
         self._learn()
-        lengths = np.diff(self.starts)[codes]
-        bounds = np.concatenate([[0], np.cumsum(lengths)])
-        shift = np.repeat(self.starts[codes] - bounds[:-1], lengths)
-        flat = self.ids[shift + np.arange(bounds[-1])]
-        offsets = bounds[np.concatenate([[0], np.cumsum(counts)])]
+        uses = np.bincount(codes, minlength=len(self.codes))
+        uses[: len(self.uses)] += self.uses
+        self.uses = uses
+        ids, bounds = _ranges(self.ids, self.starts, codes)
+        breaks = np.concatenate([[0], bounds[np.flatnonzero(codes == 0)], bounds[-1:]])
+        flat, bounds = _ranges(ids, breaks, distinct.indices.to_numpy())
+        offsets = bounds[runs.offsets.to_numpy()]
         if not whole and end_id is None:
             return flat, offsets
         pieces, tail = [], np.zeros(0 if end_id is None else 1, dtype=np.uint32) + np.uint32(end_id or 0)
@@ -125,11 +147,11 @@ class WordEncoder:
 
 
 def _word_pattern(layout: dict) -> regex.Pattern | None:
-    """The pattern with which the pre-tokenizer picks out words."""
+    """The pattern with which the pre-tokenizer picks out words, and breaks between runs."""
     steps = layout["pre_tokenizer"]
     for step in steps.get("pretokenizers", [steps]):
         if step["type"] == "Split" and step["behavior"] == "Removed" and step["invert"]:
-            return regex.compile(step["pattern"]["Regex"])
+            return regex.compile(f"(?:{step['pattern']['Regex']})|{_BREAK}")
     return None
 
 

@@ -30,6 +30,24 @@ def test_ids_are_the_tokenizers_own(tokenizer, cached):
             assert ids[start:end].tolist() == expected_ids(tokenizer, text, 1)
 
 
+def test_frequent_words_outlast_a_full_cache(tokenizer):
+    encoder = WordEncoder(tokenizer, 8)
+    encoder.encode(["the cat and the dog", "the dog and the cat"])
+    encoder.encode([f"the cat and the dog {' '.join('x' * n for n in range(1, 40))}"])
+    ids, _ = encoder.encode(["the end"], 1)
+    assert ids.tolist() == expected_ids(tokenizer, "the end", 1)
+    assert {"the", "cat", "and", "dog"} <= encoder.codes.keys()
+    assert "x" * 39 not in encoder.codes
+
+
+def test_repeated_text_between_blanks_keeps_its_place(tokenizer):
+    # Made-up texts with every kind of blank, and joined words that recur in other texts.
+    texts = ["it's,fine it's,fine", " a\x0bb\x0cc\rd ", "it's,fine\u00a0a\u2003b", "", "A\r\n\r\nit's,fine 12", "Σa\x85b Σa"]
+    ids, offsets = WordEncoder(tokenizer).encode(texts)
+    for text, start, end in zip(texts, offsets[:-1], offsets[1:], strict=True):
+        assert ids[start:end].tolist() == expected_ids(tokenizer, text, 1)[:-1]
+
+
 def test_records_round_trip(spark, odd_docs, tokenizer, tmp_path):
     manifest = token_records.write_token_records(odd_docs, str(tmp_path), tokenizer, 2)
     rows = token_records.read_token_records(manifest).collect()
